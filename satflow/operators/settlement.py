@@ -18,9 +18,16 @@ from satflow.operators.ledger import (INPUT_SIDE, OUTPUT_SIDE, block_calendar,
                                       distinct_inputs, known_transactions,
                                       ledger_rows)
 
-_is_in = F.col("side") == INPUT_SIDE
-_is_out = F.col("side") == OUTPUT_SIDE
-_has_addr = F.col("addr_id").isNotNull()
+def _is_in():
+    return F.col("side") == INPUT_SIDE
+
+
+def _is_out():
+    return F.col("side") == OUTPUT_SIDE
+
+
+def _has_addr():
+    return F.col("addr_id").isNotNull()
 
 
 def address_flows(rows: DataFrame) -> DataFrame:
@@ -30,13 +37,13 @@ def address_flows(rows: DataFrame) -> DataFrame:
     ``addr_id`` null is a group of its own; it never counts as change.
     """
     return rows.groupBy("tx_id", "addr_id").agg(
-        F.count(F.when(_is_in, 1)).alias("ni"),
-        F.sum(F.when(_is_in, F.col("value_sat"))).alias("in_sat"),
-        F.count(F.when(_is_out, 1)).alias("no"),
-        F.sum(F.when(_is_out, F.col("value_sat"))).alias("out_sat"),
-        F.max(F.when(_is_in, F.struct(
+        F.count(F.when(_is_in(), 1)).alias("ni"),
+        F.sum(F.when(_is_in(), F.col("value_sat"))).alias("in_sat"),
+        F.count(F.when(_is_out(), 1)).alias("no"),
+        F.sum(F.when(_is_out(), F.col("value_sat"))).alias("out_sat"),
+        F.max(F.when(_is_in(), F.struct(
             F.col("value_sat"), (-F.col("seq")).alias("neg_seq"), F.col("addr_id")))).alias("best_in"),
-        F.collect_list(F.when(_is_out & _has_addr, F.struct(
+        F.collect_list(F.when(_is_out() & _has_addr(), F.struct(
             F.col("seq").alias("output_seq"), F.col("addr_id"), F.col("value_sat")))).alias("outs"),
     )
 
@@ -51,8 +58,8 @@ def transaction_flows(rows: DataFrame) -> DataFrame:
     (value_sat, -input_seq, addr_id); recipients, the non-change outputs with
     an address as (output_seq, addr_id, value_sat), in output order.
     """
-    is_change = _has_addr & (F.col("ni") > 0)
-    compat = (F.when(~_has_addr, F.coalesce(F.col("in_sat"), F.lit(0)))
+    is_change = _has_addr() & (F.col("ni") > 0)
+    compat = (F.when(~_has_addr(), F.coalesce(F.col("in_sat"), F.lit(0)))
               .when(F.col("ni") == 0, F.lit(0))
               .when(F.col("no") == 0, F.col("in_sat"))
               .otherwise(F.col("no") * F.col("in_sat") - F.col("ni") * F.col("out_sat")))
@@ -65,7 +72,7 @@ def transaction_flows(rows: DataFrame) -> DataFrame:
         F.sum(compat).alias("net_sat_compat"),
         F.max("best_in").alias("best_in"),
         F.array_sort(F.flatten(F.collect_list(
-            F.when(~is_change & _has_addr, F.col("outs"))))).alias("recipients"),
+            F.when(~is_change & _has_addr(), F.col("outs"))))).alias("recipients"),
     )
     return flows.withColumn("net_sat", F.col("input_sat") - F.col("change_sat"))
 
@@ -79,6 +86,16 @@ def recipients_columns() -> list:
     ]
 
 
+def settled_flows(overview: DataFrame, blocks: DataFrame, inputs: DataFrame,
+                  outputs: DataFrame) -> DataFrame:
+    """``transaction_flows`` of the settled transactions (known, with a known
+    block and both sides) with block_id, tx_date, year, month and day."""
+    flows = transaction_flows(ledger_rows(inputs, outputs, overview))
+    flows = flows.where((F.col("n_in") > 0) & (F.col("n_out") > 0))
+    return (flows.join(known_transactions(overview).select("tx_id", "block_id"), "tx_id")
+            .join(block_calendar(blocks), "block_id"))
+
+
 def settle(overview: DataFrame, blocks: DataFrame, inputs: DataFrame,
            outputs: DataFrame, daily_prices: DataFrame, compat: bool = False) -> DataFrame:
     """Settled transactions: one row per tx_id that is in the overview, whose
@@ -90,10 +107,7 @@ def settle(overview: DataFrame, blocks: DataFrame, inputs: DataFrame,
     once per matching input and change pair and the dollar value truncates to
     whole coins.
     """
-    flows = transaction_flows(ledger_rows(inputs, outputs, overview))
-    flows = flows.where((F.col("n_in") > 0) & (F.col("n_out") > 0))
-    txs = (flows.join(known_transactions(overview).select("tx_id", "block_id"), "tx_id")
-           .join(block_calendar(blocks), "block_id")
+    txs = (settled_flows(overview, blocks, inputs, outputs)
            .join(F.broadcast(daily_prices.select("tx_date", "price")), "tx_date", "left"))
     net = F.col("net_sat_compat") if compat else F.col("net_sat")
     return txs.select(
@@ -120,9 +134,9 @@ def dominant_input(inputs: DataFrame, overview: DataFrame) -> DataFrame:
 
 def change_outputs(inputs: DataFrame, outputs: DataFrame, overview: DataFrame) -> DataFrame:
     """Outputs paying back to an address that funded the same transaction."""
-    rows = ledger_rows(inputs, outputs, overview).where(_has_addr)
-    ins = rows.where(_is_in).select("tx_id", "addr_id").distinct()
-    outs = rows.where(_is_out)
+    rows = ledger_rows(inputs, outputs, overview).where(_has_addr())
+    ins = rows.where(_is_in()).select("tx_id", "addr_id").distinct()
+    outs = rows.where(_is_out())
     return (outs.join(ins, ["tx_id", "addr_id"], "left_semi")
             .select("tx_id", F.col("seq").alias("output_seq"), "addr_id", "value_sat"))
 
@@ -160,8 +174,8 @@ def transaction_sides(inputs: DataFrame, outputs: DataFrame, overview: DataFrame
     rows = ledger_rows(inputs, outputs, overview)
     elem = F.struct(F.col("seq"), F.col("addr_id"), F.col("value_sat"))
     sides = rows.groupBy("tx_id").agg(
-        F.array_sort(F.collect_list(F.when(_is_in, elem))).alias("i"),
-        F.array_sort(F.collect_list(F.when(_is_out, elem))).alias("o"),
+        F.array_sort(F.collect_list(F.when(_is_in(), elem))).alias("i"),
+        F.array_sort(F.collect_list(F.when(_is_out(), elem))).alias("o"),
     ).where((F.size("i") > 0) & (F.size("o") > 0))
     in_t = "array<struct<input_seq:int,addr_id:bigint,value_sat:bigint>>"
     out_t = "array<struct<output_seq:int,addr_id:bigint,value_sat:bigint>>"
@@ -176,8 +190,8 @@ def unsettled_transactions(overview: DataFrame, blocks: DataFrame, inputs: DataF
     no_overview, no_block, no_inputs (coinbases among them), no_outputs."""
     rows = ledger_rows(inputs, outputs)
     counts = rows.groupBy("tx_id").agg(
-        F.count(F.when(_is_in, 1)).alias("n_input_rows"),
-        F.count(F.when(_is_out, 1)).alias("n_output_rows"))
+        F.count(F.when(_is_in(), 1)).alias("n_input_rows"),
+        F.count(F.when(_is_out(), 1)).alias("n_output_rows"))
     known = known_transactions(overview).select("tx_id", "block_id", F.lit(True).alias("in_ov"))
     blocks_known = blocks.select("block_id").distinct().withColumn("has_block", F.lit(True))
     allt = (known.join(counts, "tx_id", "full_outer")

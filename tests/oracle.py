@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -19,7 +20,7 @@ def duck(ledger_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -32,7 +33,13 @@ def _norm(v):
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v.asDict().values())
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
@@ -46,8 +53,6 @@ def _close(a, b, rel=1e-9):
             return abs(float(a) - float(b)) <= rel * max(1.0, abs(float(a)), abs(float(b)))
         except (TypeError, ValueError):
             return False
-    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return str(a)[:10] == str(b)[:10] if len(str(a)) <= 10 or len(str(b)) <= 10 else a == b
     return a == b
 
 
