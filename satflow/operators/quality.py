@@ -55,7 +55,7 @@ def validate_ledger(blocks: DataFrame, overview: DataFrame, inputs: DataFrame,
                .groupBy("tx_id").agg(
                    F.max(F.col("n_inputs") != F.coalesce("rows_in", F.lit(0))).alias("bad_in"),
                    F.max(F.col("n_outputs") != F.coalesce("rows_out", F.lit(0))).alias("bad_out"))
-               .agg(F.count(F.when("bad_in", 1)).alias("i"), F.count(F.when("bad_out", 1)).alias("o")))
+               .agg(F.count(F.when(F.col("bad_in"), 1)).alias("i"), F.count(F.when(F.col("bad_out"), 1)).alias("o")))
     parts += [_row(counted, "tx_overview", "input_count_mismatch", "i"),
               _row(counted, "tx_overview", "output_count_mismatch", "o")]
 
@@ -68,6 +68,6 @@ def validate_ledger(blocks: DataFrame, overview: DataFrame, inputs: DataFrame,
     tx_mismatch = (blocks.dropDuplicates().join(per_block, "block_id", "left")
                    .groupBy("block_id").agg(
                        F.max(F.col("n_txs") != F.coalesce("n_tx", F.lit(0))).alias("bad"))
-                   .agg(F.count(F.when("bad", 1)).alias("v")))
+                   .agg(F.count(F.when(F.col("bad"), 1)).alias("v")))
     parts.append(_row(tx_mismatch, "blocks", "tx_count_mismatch", "v"))
     return reduce(DataFrame.unionByName, parts)

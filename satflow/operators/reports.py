@@ -178,7 +178,7 @@ def approx_distinct_addresses_by_year(inputs: DataFrame, outputs: DataFrame, ove
     outs = outputs.select("tx_id", "addr_id", F.lit(False).alias("is_in"))
     rows = _dated_rows(ins.unionByName(outs).where(F.col("addr_id").isNotNull()), overview, blocks)
     return rows.groupBy("year").agg(
-        F.approx_count_distinct(F.when("is_in", F.col("addr_id")), rsd).cast("double").alias("spenders_est"),
+        F.approx_count_distinct(F.when(F.col("is_in"), F.col("addr_id")), rsd).cast("double").alias("spenders_est"),
         F.approx_count_distinct(F.when(~F.col("is_in"), F.col("addr_id")), rsd).cast("double").alias("receivers_est"),
         F.approx_count_distinct("addr_id", rsd).cast("double").alias("active_est"))
 
