@@ -89,40 +89,45 @@ def spread_seeds(txs: DataFrame, keys: list[str], k: int = MAX_K, value: str = "
 def random_seeds(txs: DataFrame, keys: list[str], k: int = MAX_K, seed: int = 0,
                  value: str = "sum_usd") -> DataFrame:
     """Random start: min(k, m) distinct non-zero values per group, chosen by
-    a seeded hash of the value, numbered 0.. in ascending order.
-
-    The k values with the smallest hashes are taken. Only values whose hash
-    falls under a threshold sized for about 64 candidates per group are
-    ranked, so no group is gathered whole; a group that gets fewer than k
-    candidates is retried with a threshold four times larger, ending with
-    all of its values. The choice depends only on the values and the seed,
-    never on partitioning.
+    a seeded hash of the value, numbered 0.. in ascending order."""
+    pool = distinct_nonzero(txs, keys, value).withColumnRenamed(value, "value")
+    chosen = pick_by_hash(pool, keys, "value", k, seed)
+    w = Window.partitionBy(*keys).orderBy("value")
+    return chosen.select(*keys, (F.row_number().over(w) - 1).cast("int").alias("cluster_id"),
+                         F.col("value").alias("centroid"))
+
+
+def pick_by_hash(pool: DataFrame, keys: list[str], value: str, k: int, seed: int) -> DataFrame:
+    """The min(k, m) distinct values of each group with the smallest seeded
+    hashes; columns keys and ``value``.
+
+    Only values whose hash falls under a threshold sized for about 64
+    candidates per group are ranked, so no group is gathered whole; a group
+    that gets fewer than k candidates is retried with a threshold four times
+    larger, ending with all of its values. The choice depends only on the
+    values and the seed, never on partitioning.
     """
-    pool = distinct_nonzero(txs, keys, value)
     # Uniform in [0, 1): the top 52 bits of a seeded 64-bit hash.
     u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(value)), 12).cast("double") / float(1 << 52)
-    hashed = materialize(pool.select(*keys, F.col(value).alias("value"), u.alias("u")))
-    sizes = hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("m"))
+    hashed = materialize(pool.select(*keys, value, u.alias("_u")))
+    pending = materialize(hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m")))
     chosen = None
-    pending = sizes
     factor = 64.0
     while True:
-        cut = pending.select(*keys, "m", F.least(F.lit(1.0), F.lit(factor) / F.col("m")).alias("t"))
-        cands = hashed.join(F.broadcast(cut), keys).where(F.col("u") < F.col("t"))
-        counts = cands.groupBy(*keys, "m", "t").agg(F.count(F.lit(1)).alias("c"))
-        enough = counts.where((F.col("c") >= F.least(F.col("m"), F.lit(k))) | (F.col("t") >= 1.0))
-        picked = cands.join(enough.select(*keys), keys, "left_semi")
-        w = Window.partitionBy(*keys).orderBy("u", "value")
-        top = picked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-        top = materialize(top.select(*keys, "value"))
+        cut = pending.select(*keys, "_m", F.least(F.lit(1.0), F.lit(factor) / F.col("_m")).alias("_t"))
+        cands = hashed.join(cut, keys).where(F.col("_u") < F.col("_t"))
+        counts = cands.groupBy(*keys, "_m", "_t").agg(F.count(F.lit(1)).alias("_c"))
+        enough = materialize(counts.where((F.col("_c") >= F.least(F.col("_m"), F.lit(k)))
+                                          | (F.col("_t") >= 1.0)).select(*keys))
+        w = Window.partitionBy(*keys).orderBy("_u", value)
+        top = (cands.join(enough, keys, "left_semi").withColumn("_r", F.row_number().over(w))
+               .where(F.col("_r") <= k).select(*keys, value))
+        top = materialize(top)
         chosen = top if chosen is None else chosen.unionByName(top)
-        pending = materialize(pending.join(enough.select(*keys), keys, "left_anti"))
+        pending = materialize(pending.join(enough, keys, "left_anti"))
         if pending.isEmpty():
-            break
+            return chosen
         factor *= 4.0
-    w = Window.partitionBy(*keys).orderBy("value")
-    return chosen.select(*keys, (F.row_number().over(w) - 1).cast("int").alias("cluster_id"),
-                         F.col("value").alias("centroid"))
 
 
 def centroid_arrays(centroids: DataFrame, keys: list[str]) -> DataFrame:
@@ -214,7 +219,8 @@ def _key_tuple(row, keys):
 
 def fit(txs: DataFrame, seeds: DataFrame, keys: list[str], value: str = "sum_usd",
         max_passes: int = MAX_PASSES, tol: float = TOLERANCE,
-        history_path: str | None = None, stop_after: int | None = None) -> DataFrame:
+        history_path: str | None = None, stop_after: int | None = None,
+        save_every_update: bool = True) -> DataFrame:
     """Per-group k-means from ``seeds``; returns the centroid history.
 
     History columns: keys, iteration, cluster_id, centroid; iteration 0 is
@@ -226,7 +232,8 @@ def fit(txs: DataFrame, seeds: DataFrame, keys: list[str], value: str = "sum_usd
     With ``history_path`` every update is appended there as it completes,
     and a fit that finds history there resumes after its last saved
     iteration instead of starting again. ``stop_after`` ends the run after
-    that iteration (the saved history stays resumable).
+    that iteration (the saved history stays resumable). Without
+    ``save_every_update`` the history is written once, at the end.
     """
     spark = txs.sparkSession
     key_types = [txs.schema[k].dataType for k in keys]
@@ -259,7 +266,8 @@ def fit(txs: DataFrame, seeds: DataFrame, keys: list[str], value: str = "sum_usd
             iteration[key] = 0
         start = [(*key, 0, cid, c) for key, cs in state.items() for cid, c in cs.items()]
         rows.extend(start)
-        _append_history(spark, history_path, start, hist_schema)
+        if save_every_update:
+            _append_history(spark, history_path, start, hist_schema)
 
     if any(key not in done for key in state):
         weights = materialize(value_weights(txs, keys, value)).persist()
@@ -291,8 +299,11 @@ def fit(txs: DataFrame, seeds: DataFrame, keys: list[str], value: str = "sum_usd
                 if _max_shift(old, new) <= tol:
                     done.add(key)
             rows.extend(new_rows)
-            _append_history(spark, history_path, new_rows, hist_schema)
+            if save_every_update:
+                _append_history(spark, history_path, new_rows, hist_schema)
         weights.unpersist()
+    if not save_every_update:
+        _append_history(spark, history_path, rows, hist_schema)
     return spark.createDataFrame(rows, hist_schema)
 
 

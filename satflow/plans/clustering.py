@@ -47,12 +47,15 @@ def starting_centroids(values: DataFrame, keys=YEAR, seed: int | None = None,
 
 def fit_history(spark: SparkSession, ledger_dir: str, keys=YEAR, seed: int | None = None,
                 history_path: str | None = None, stop_after: int | None = None,
-                table: str | None = None):
-    """(settled transactions, centroid history) of one study."""
+                table: str | None = None, save_every_update: bool = False):
+    """(settled transactions, centroid history) of one study. With
+    ``save_every_update`` the history is appended to ``history_path`` after
+    every update, so an interrupted fit can resume."""
     full = stored_transactions(spark, ledger_dir, table)
     values = clustering_values(full, keys)
     seeds = starting_centroids(values, keys, seed)
-    history = kmeans.fit(values, seeds, keys, history_path=history_path, stop_after=stop_after)
+    history = kmeans.fit(values, seeds, keys, history_path=history_path, stop_after=stop_after,
+                         save_every_update=save_every_update)
     return full, history
 
 
@@ -113,8 +116,9 @@ def resume_cluster_fit(spark: SparkSession, ledger_dir: str, stop_after: int = 3
     path = history_path or new_run_dir(spark, "centroid_history")
     table = new_run_dir(spark, "transactions")
     sinks.write_by_year(build_transactions(Ledger.read(spark, ledger_dir)), table, "overwrite")
-    fit_history(spark, ledger_dir, YEAR, history_path=path, stop_after=stop_after, table=table)
-    fit_history(spark, ledger_dir, YEAR, history_path=path, table=table)
+    fit_history(spark, ledger_dir, YEAR, history_path=path, stop_after=stop_after, table=table,
+                save_every_update=True)
+    fit_history(spark, ledger_dir, YEAR, history_path=path, table=table, save_every_update=True)
     return spark.read.parquet(path).select(*YEAR, "iteration", "cluster_id", "centroid")
 
 

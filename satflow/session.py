@@ -43,6 +43,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the work folder."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut the lineage of ``df``: write it as a Parquet table in the work
+    folder and read it back.
+
+    Unlike an RDD checkpoint, the table read back carries fresh size
+    statistics, so plans that join a table with tables derived from itself
+    round after round keep small, accurate estimates.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "cut")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
