@@ -66,8 +66,10 @@ def export_transactions_csv(spark: SparkSession, ledger_dir: str, path: str | No
     txs = build_transactions(Ledger.read(spark, ledger_dir)).select(*EXPORT_COLUMNS)
     sinks.export_csv(txs, path)
     schema = ", ".join(f"{c} {schemas.TRANSACTIONS[c].dataType.simpleString()}" for c in EXPORT_COLUMNS)
+    # An empty unquoted field is null; a quoted empty field is an empty string.
     return (spark.read.schema(schema).option("header", "true").option("quote", '"')
-            .option("escape", '"').option("mode", "FAILFAST").csv(path))
+            .option("escape", '"').option("nullValue", "\u0001").option("emptyValue", "")
+            .option("mode", "FAILFAST").csv(path))
 
 
 def first_transactions(spark: SparkSession, table: str, n: int = 20) -> DataFrame:

@@ -47,29 +47,37 @@ def compact_year(spark: SparkSession, src: str, dst: str, year: int, n_files: in
      .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(dst))
 
 
-def export_csv(df: DataFrame, path: str) -> None:
+def _csv_field(name: str, data_type: str, always_quote: bool):
+    c = F.col(name)
+    if data_type == "date":
+        text = F.date_format(c, "yyyy-MM-dd")
+    elif data_type == "string":
+        quoted = F.concat(F.lit('"'), F.regexp_replace(c, '"', '""'), F.lit('"'))
+        needs = F.lit(True) if always_quote else c.rlike('[,"\r\n]')
+        text = F.when(needs, quoted).otherwise(c)
+    else:
+        # Doubles print in their shortest form that parses back to the same value.
+        text = c.cast("string")
+    return F.coalesce(text, F.lit(""))
+
+
+def export_csv(df: DataFrame, path: str, always_quote=("out_addr_csv",)) -> None:
     """Write ``df`` as comma-separated text with one header line per file.
 
-    Fields holding a comma or a quote are quoted; the string column
-    ``out_addr_csv``, itself a comma-joined list, is always quoted, so an
-    empty list is a quoted empty field while a null is an empty unquoted one.
+    String fields holding a comma, a quote or a line break are quoted, with
+    inner quotes doubled; the columns in ``always_quote`` (by default
+    ``out_addr_csv``, itself a comma-joined list) are always quoted, so an
+    empty value is a quoted empty field while a null is an empty unquoted
+    one. Dates are yyyy-MM-dd.
+
+    Each line is built as one text value and written by the CSV writer with
+    separator and quote characters that never occur in it, so the writer
+    adds the header and leaves the line as built.
     """
-    cols = []
-    for f in df.schema.fields:
-        if f.name == "out_addr_csv":
-            # Always quoted: wrap in quotes and double inner quotes, then let
-            # the writer leave the value as is.
-            cols.append(F.when(F.col(f.name).isNull(), F.lit(None)).otherwise(
-                F.concat(F.lit('"'), F.regexp_replace(F.col(f.name), '"', '""'), F.lit('"')))
-                .alias(f.name))
-        elif f.dataType.simpleString() == "double":
-            # Shortest repr that parses back to the same double.
-            cols.append(F.col(f.name).cast("string").alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    (df.select(*cols).write.mode("errorifexists")
-     .option("header", "true").option("quote", '"').option("escape", '"')
-     .option("quoteAll", "false").option("escapeQuotes", "false")
-     .option("dateFormat", "yyyy-MM-dd").option("emptyValue", "")
-     .option("nullValue", "")
-     .csv(path))
+    header = ",".join(f.name for f in df.schema.fields)
+    fields = [_csv_field(f.name, f.dataType.simpleString(), f.name in always_quote)
+              for f in df.schema.fields]
+    lines = df.select(F.concat_ws(",", *fields).alias(header))
+    (lines.write.mode("errorifexists").option("header", "true")
+     .option("sep", "\u0001").option("quote", "\u0000").option("escapeQuotes", "false")
+     .option("emptyValue", "").csv(path))
