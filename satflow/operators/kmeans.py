@@ -7,8 +7,9 @@ aggregation over that table, and only the centroids (at most k per group)
 and their counts reach the driver. All groups advance together in one job
 per pass, and a group that has converged is filtered out of later passes.
 
-Sums are taken as exact decimals, so a pass gives the same centroids however
-the rows are partitioned.
+Each value times its multiplicity is summed as a decimal with 18 fractional
+digits, an exact and order-free sum, so a pass gives the same centroids
+however the rows are partitioned.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ TOLERANCE = 3.0
 # Names of the spending classes, by ascending centroid.
 CLASS_NAMES = ["Minnoes", "Salmon", "Tuna", "Shark", "Big Fish"]
 
-_SUM_TYPE = "decimal(38,9)"
+_SUM_TYPE = "decimal(38,18)"
 
 
 def value_weights(txs: DataFrame, keys: list[str], value: str = "sum_usd") -> DataFrame:
@@ -175,8 +176,7 @@ def cluster_totals(weights: DataFrame, centroids: DataFrame, keys: list[str]) ->
 def _totals(assigned: DataFrame, keys: list[str]) -> DataFrame:
     return assigned.groupBy(*keys, "cluster_id").agg(
         F.sum("n").alias("n_tx"),
-        F.sum(F.col("n").cast("decimal(10,0)") * F.col("value").cast("decimal(28,10)"))
-        .cast(_SUM_TYPE).alias("total"))
+        F.sum((F.col("n") * F.col("value")).cast(_SUM_TYPE)).cast(_SUM_TYPE).alias("total"))
 
 
 def _sql_literal(v, t) -> str:

@@ -27,9 +27,14 @@ SQL_FILES = {
     "address_activity_by_year": ("satflow.plans", "address_activity_by_year.sql"),
     "tagged_inflows_by_year": ("satflow.plans", "tagged_inflows_by_year.sql"),
     "ingest_address_tags": ("satflow.plans", "address_tags_normalised.sql"),
-    "validate_ledger": ("satflow.plans", "ledger_quality_counts.sql"),
     "cluster_addresses": ("satflow.plans", "address_users.sql"),
     "user_graph": ("satflow.plans", "user_edges.sql"),
+    "distinct_nonzero_amounts": ("satflow.plans", "distinct_nonzero_amounts.sql"),
+    "assign_nearest_centroid": ("satflow.plans", "nearest_start_centroid.sql"),
+    "cluster_step": ("satflow.plans", "first_cluster_update.sql"),
+    "market_change": ("satflow.plans", "market_change.sql"),
+    "denormalize_inputs_by_year": ("satflow.plans", "denormalized_inputs.sql"),
+    "denormalize_outputs_by_year": ("satflow.plans", "denormalized_outputs.sql"),
 }
 
 
