@@ -21,7 +21,7 @@ from satflow.llm.tables import sorted_groups, table
 SAMPLE = 20_000
 TREES = 6
 LEAF = 128
-PROBES = 60
+PROBES = 240
 BLOCK = 4096
 QUERY_STEP = 20
 
@@ -78,7 +78,7 @@ class Forest:
             while len(node) > 1:
                 margin = float(q @ node[0]) - node[1]
                 near, other = (node[3], node[2]) if margin > 0 else (node[2], node[3])
-                heapq.heappush(queue, (max(far, abs(margin)), other))
+                heapq.heappush(queue, (far + margin * margin, other))
                 node = self.nodes[near]
             found.append(node[0])
         return found
@@ -125,7 +125,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = P
     def searched(x: pd.Series) -> pd.Series:
         return pd.Series([shared.value.search(q, probes) for q in x], dtype=object)
 
-    single = F.col("embedding").cast("array<float>").alias("embedding")
+    single = F.col("embedding").cast(vectors.schema["embedding"].dataType).alias("embedding")
     members = items.select("vec_id", single, F.explode(placed("embedding")).alias("leaf"))
     blocks = members.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     members = (members.join(F.broadcast(blocks), "leaf")
