@@ -75,16 +75,16 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_
         for b in batches:
             found = [np.unique(features(t), return_counts=True) for t in texts_of(b["text"])]
             yield pd.DataFrame({"doc_id": b["doc_id"], "quality": b["quality"],
-                                "i": [f[0].astype(np.int32) for f in found],
-                                "x": [(f[1] / max(np.sqrt(f[1].sum()), 1)).astype(np.float32) for f in found]})
+                                "i": [np.append(f[0], BUCKETS).astype("<i4").tobytes() for f in found],
+                                "x": [np.append(f[1] / max(np.sqrt(f[1].sum()), 1), 1).astype("<f4").tobytes()
+                                      for f in found]})
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .mapInPandas(sparse, "doc_id long, quality int, i array<int>, x array<float>")
+            .mapInPandas(sparse, "doc_id long, quality int, i binary, x binary")
             .dropDuplicates(["doc_id"]).toPandas().sort_values("doc_id"))
     if rows.empty:
         return np.zeros(BUCKETS + 1)
-    data = [(np.append(i, BUCKETS).astype(np.int64), np.append(x, 1.0).astype(np.float64))
-            for i, x in zip(rows["i"], rows["x"])]
+    data = [(np.frombuffer(i, "<i4"), np.frombuffer(x, "<f4")) for i, x in zip(rows["i"], rows["x"])]
     return fit_ftrl(data, rows["quality"].to_numpy(dtype=np.float64))
 
 
