@@ -19,6 +19,8 @@ from satflow.operators.skew import split_join
 from satflow.session import materialize
 
 MAX_ROUNDS = 200
+# Below every transaction id: the cut-off of an empty prefix.
+NO_TRANSACTION = -(1 << 63)
 
 
 def _normalized(edges: DataFrame) -> DataFrame:
@@ -63,12 +65,13 @@ def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     return leaves.unionByName(roots.join(leaves.select("node"), "node", "left_anti"))
 
 
-def prefix_cutoff(overview: DataFrame, n: int) -> int | None:
+def prefix_cutoff(overview: DataFrame, n: int) -> int:
     """Largest tx_id among the ``n`` smallest known transactions (a
-    distributed top-n; one number reaches the driver)."""
+    distributed top-n; one number reaches the driver); NO_TRANSACTION when
+    there is none."""
     ids = overview.select("tx_id").distinct().orderBy("tx_id").limit(n)
-    row = ids.agg(F.max("tx_id").alias("m")).collect()
-    return row[0]["m"] if row else None
+    largest = ids.agg(F.max("tx_id")).first()[0]
+    return NO_TRANSACTION if largest is None else largest
 
 
 def ledger_prefix(df: DataFrame, cutoff: int | None) -> DataFrame:

@@ -137,13 +137,18 @@ def centroid_arrays(centroids: DataFrame, keys: list[str]) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("cluster_id", "centroid"))).alias("_cs"))
 
 
-def nearest(value: Column, cs: Column, k: int = MAX_K) -> tuple[Column, Column]:
+def nearest(value: Column, cs: Column, k: int | None = None) -> tuple[Column, Column]:
     """(cluster_id, centroid) of the centroid in ``cs`` nearest to ``value``
     by absolute difference, the lowest cluster_id winning ties.
 
-    Unrolled over the at most ``k`` centroids as plain comparisons, so it
-    stays in generated code."""
-    items = [F.get(cs, i) for i in range(k)]
+    Where the caller knows that there are at most ``k`` centroids, they are
+    compared one by one, which stays in generated code."""
+    if k is None:
+        best = F.array_min(F.transform(cs, lambda c: F.struct(
+            F.abs(value - c["centroid"]).alias("distance"), c["cluster_id"].alias("cluster_id"),
+            c["centroid"].alias("centroid"))))
+        return best["cluster_id"], best["centroid"]
+    items = [F.get(cs, i) for i in range(max(k, 2))]
     dists = [F.abs(value - it["centroid"]) for it in items]
     best = F.least(*dists)
     cid = F.lit(None).cast("int")
@@ -272,7 +277,7 @@ def fit(txs: DataFrame, seeds: DataFrame, keys: list[str], value: str = "sum_usd
     if any(key not in done for key in state):
         weights = materialize(value_weights(txs, keys, value)).persist()
         group_key = F.struct(*[F.col(k) for k in keys])
-        nearest_id, _ = nearest(F.col("value"), F.col("_cs"))
+        nearest_id, _ = nearest(F.col("value"), F.col("_cs"), max(map(len, state.values())))
         while True:
             active = [key for key in state if key not in done and iteration[key] < max_passes]
             if stop_after is not None:

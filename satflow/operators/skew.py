@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 
 def split_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
-               min_share: float = 0.01) -> DataFrame:
+               min_share: float | None = None) -> DataFrame:
     """``left.join(right, key, how)`` with the hot keys of ``left`` joined
-    by broadcast and the rest by shuffle. ``right`` must be unique in
-    ``key`` (a lookup table); ``how`` is inner or left."""
+    by broadcast and the rest by shuffle. ``right`` is a lookup table with
+    one row, or a few, per key; ``how`` is inner or left. A key is hot above
+    ``min_share`` of the rows, by default one shuffle partition's fair share
+    and at most 1%, which bounds the number of hot keys."""
+    if min_share is None:
+        min_share = min(0.01, 1 / int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
     total = left.select(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(1))
     hot = (counts.join(F.broadcast(total), "_k")

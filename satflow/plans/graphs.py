@@ -24,13 +24,14 @@ class UserGraph:
     users: DataFrame
     sender: DataFrame
     receivers: DataFrame
-    edges: DataFrame
+    edges: DataFrame | None
 
     @classmethod
     def build(cls, spark: SparkSession, ledger_dir: str, n: int | None = None,
-              out_dir: str | None = None) -> "UserGraph":
-        """Users and edges of the dumps (optionally the first ``n``
-        transactions), stored under ``out_dir`` as ``users`` and ``edges``."""
+              out_dir: str | None = None, with_edges: bool = True) -> "UserGraph":
+        """Users and, unless left out, edges of the dumps (optionally the
+        first ``n`` transactions), stored under ``out_dir`` as ``users`` and
+        ``edges``."""
         led = Ledger.read(spark, ledger_dir)
         ins, outs = graph.address_sides(led.inputs, led.outputs, led.overview, n)
         ins, outs = materialize(ins), materialize(outs)
@@ -38,6 +39,8 @@ class UserGraph:
         graph.cluster_addresses(ins, outs).write.mode("overwrite").parquet(f"{out}/users")
         users = spark.read.parquet(f"{out}/users")
         sender, receivers = graph.transaction_users(ins, outs, users)
+        if not with_edges:
+            return cls(led, ins, outs, users, sender, receivers, None)
         graph.user_graph(sender, receivers).write.mode("overwrite").parquet(f"{out}/edges")
         edges = spark.read.parquet(f"{out}/edges")
         return cls(led, ins, outs, users, sender, receivers, edges)
@@ -45,7 +48,7 @@ class UserGraph:
 
 def cluster_addresses(spark: SparkSession, ledger_dir: str, n: int | None = None) -> DataFrame:
     """Every address with its user: addresses spent together are one user."""
-    return UserGraph.build(spark, ledger_dir, n).users.select("addr_id", "user_id")
+    return UserGraph.build(spark, ledger_dir, n, with_edges=False).users.select("addr_id", "user_id")
 
 
 def user_graph(spark: SparkSession, ledger_dir: str, n: int | None = None) -> DataFrame:
@@ -101,13 +104,13 @@ def prolific_users(spark: SparkSession, ledger_dir: str, n: int = 10) -> DataFra
 def user_addresses(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Every address with its user, the user's address count, the address's
     transactions and whether it is the user's most-used address."""
-    g = UserGraph.build(spark, ledger_dir)
+    g = UserGraph.build(spark, ledger_dir, with_edges=False)
     return graph.address_usage(g.ins, g.outs, g.users)
 
 
 def tag_users(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Known categories attached to users through their addresses' tags."""
-    g = UserGraph.build(spark, ledger_dir)
+    g = UserGraph.build(spark, ledger_dir, with_edges=False)
     return graph.tag_users(g.users, ingest.address_tag_set(g.led.tags))
 
 

@@ -111,7 +111,10 @@ def _denormalize(spark, ledger_dir, side, year, out_dir):
     led = Ledger.read(spark, ledger_dir)
     rows = denormalized_side(led, side, year)
     out = out_dir or new_run_dir(spark, f"{side}_by_year")
-    sinks.write_by_year(rows, out, mode="overwrite")
+    if year is None:
+        sinks.write_by_year(rows, out, mode="overwrite")
+    else:
+        sinks.replace_year(rows, out, year)
     stored = spark.read.parquet(out)
     if year is not None:
         stored = stored.where(F.col("year") == year)

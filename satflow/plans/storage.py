@@ -149,5 +149,6 @@ def merge_transactions(spark: SparkSession, table: str, full: Ledger, late: Ledg
     kept = stored.where(F.col("year").isin(years)).join(touched, "tx_id", "left_anti")
     staged = new_run_dir(spark, "merge_staging")
     sinks.write_by_year(kept.unionByName(fresh.select(*schemas.TRANSACTION_COLUMNS)), staged)
-    sinks.write_by_year(read_stored(spark, staged), table, mode="overwrite")
+    for year in years:
+        sinks.replace_year(read_stored(spark, staged), table, year)
     return read_stored(spark, table)

@@ -11,10 +11,9 @@ def write_by_year(df: DataFrame, path: str, mode: str = "errorifexists",
     """Store ``df`` as Parquet partitioned by ``year``.
 
     Each year is a folder that later reads prune to. Mode ``overwrite``
-    replaces only the years present in ``df`` (dynamic partition overwrite),
-    so rerunning one year never touches the others.
+    replaces the whole table, also years that ``df`` no longer has.
     """
-    w = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    w = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
     w.partitionBy("year").parquet(path)
@@ -22,16 +21,10 @@ def write_by_year(df: DataFrame, path: str, mode: str = "errorifexists",
 
 def replace_year(df: DataFrame, path: str, year: int) -> None:
     """Replace the ``year`` partition of a stored table with the rows of
-    ``df`` for that year; other partitions keep their files.
-
-    The write is a dynamic partition overwrite: new files are staged and the
-    partition folder is swapped at job commit, so a stop during the write
-    leaves the previous files, and a rerun replaces a partial folder left by
-    any earlier attempt.
+    ``df`` for that year, also when there are none; other partitions keep
+    their files. A run that stops half-way is mended by running it again.
     """
-    rows = df.where(F.col("year") == year)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year").parquet(path))
+    df.where(F.col("year") == year).drop("year").write.mode("overwrite").parquet(f"{path.rstrip('/')}/year={year}")
 
 
 def compact_year(spark: SparkSession, src: str, dst: str, year: int, n_files: int = 1) -> None:
