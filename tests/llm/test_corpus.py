@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from satflow.llm import bpe, decontamination, licences, line_dedup, neighbours, quality, simhash, simple8b, substring_dedup
+from satflow.llm import (attention_lm, bpe, decontamination, licences, line_dedup, neighbours, quality, simhash, simple8b,
+                         substring_dedup)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _row string"
 
@@ -158,6 +159,16 @@ def test_classifier_separates_and_ranks_held_out_texts(spark):
     assert all((scored[i] > 0.5) == bool(i % 2) for i in range(200)) and 0 <= scored[900] <= 1
 
 
+def test_language_model_learns_from_small_partitions(spark):
+    vocabulary = bpe.vocabulary_text(name=attention_lm.VOCABULARY)
+    text = "red green blue " * 40
+    docs = corpus(spark, [(i, text) for i in range(4)]).repartition(2)
+    classes = np.arange(attention_lm.END_ID + 1) % attention_lm.CLASSES
+    asked = classes[attention_lm.subwords(Tokenizer.from_str(vocabulary), [text])[0]]
+    trained = attention_lm.AttentionModel(attention_lm.train(docs, vocabulary, classes))
+    assert trained.log10(asked) > attention_lm.AttentionModel().log10(asked) + 1
+
+
 def test_pipeline_stages_keep_columns_and_survive_empty_tables(spark, scratch):
     import corpus_pipeline
     bench = spark.createDataFrame([(1, "alpha beta gamma")], "item_id long, text string")
