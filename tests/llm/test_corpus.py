@@ -163,10 +163,40 @@ def test_language_model_learns_from_small_partitions(spark):
     vocabulary = bpe.vocabulary_text(name=attention_lm.VOCABULARY)
     text = "red green blue " * 40
     docs = corpus(spark, [(i, text) for i in range(4)]).repartition(2)
-    classes = np.arange(attention_lm.END_ID + 1) % attention_lm.CLASSES
-    asked = classes[attention_lm.subwords(Tokenizer.from_str(vocabulary), [text])[0]]
-    trained = attention_lm.AttentionModel(attention_lm.train(docs, vocabulary, classes))
-    assert trained.log10(asked) > attention_lm.AttentionModel().log10(asked) + 1
+    ranks, counts = attention_lm.subword_ranks(docs, vocabulary)
+    asked, start = ranks[attention_lm.Subwords(vocabulary)(text)], attention_lm.starting_weights(counts)
+    trained = attention_lm.AttentionModel(attention_lm.train(docs, vocabulary, ranks, start))
+    assert trained.log10(asked) > attention_lm.AttentionModel(start).log10(asked) + 1
+    assert attention_lm.train(docs.where("false"), vocabulary, ranks, start).keys() == start.keys()
+
+
+def test_language_model_tells_rare_subwords_of_a_class_apart():
+    first, second = attention_lm.END_ID - 5, attention_lm.END_ID - 9
+    assert attention_lm.CLASS_OF[first] == attention_lm.CLASS_OF[second]
+    text, swapped = np.array([5, first, 6, second] * 16), np.array([5, second, 6, first] * 16)
+    model = attention_lm.AttentionModel(attention_lm.starting_weights(np.ones(attention_lm.END_ID + 1)))
+    assert model.log10(text) == pytest.approx(-64 * np.log10(attention_lm.END_ID + 1), rel=1e-4)
+    for _ in range(60):
+        for name, rows, g in model.gradients(*attention_lm.windows(text)):
+            model.w[name][rows] -= np.float32(0.05) * g / (np.abs(g) + np.float32(1e-3))
+    assert model.log10(text) > model.log10(swapped) + 10
+
+
+def test_language_model_gradients_match_differences():
+    r = np.random.default_rng(8)
+    weights = attention_lm.starting_weights(np.ones(attention_lm.END_ID + 1))
+    weights = {n: w + r.standard_normal(w.shape) * 0.3 for n, w in weights.items()}
+    text = np.array([3, 700, 3, 40_000, 9, 701, 250] * 6)
+    model = attention_lm.AttentionModel(weights)
+    for name, rows, g in model.gradients(*attention_lm.windows(text)):
+        at = np.unravel_index(np.abs(g).argmax(), g.shape)
+        place = (np.arange(len(weights[name]))[rows][at[0]], *at[1:])
+        scores = []
+        for step in (1e-4, -2e-4):
+            weights[name][place] += step
+            scores.append(-model.log10(text) * np.log(10) / len(text))
+        weights[name][place] += 1e-4
+        assert (scores[0] - scores[1]) / 2e-4 == pytest.approx(g[at], rel=1e-3)
 
 
 def test_pipeline_stages_keep_columns_and_survive_empty_tables(spark, scratch):
