@@ -139,6 +139,59 @@ def test_licence_rules_need_their_sentences_in_order():
     assert rules.find("\n".join(header[::-1])) == [] and rules.find("") == []
 
 
+@pytest.mark.parametrize("licence, notice", [
+    ("GPL-3.0-or-later", """Copyright (C) 2020 A. Nobody
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""),
+    ("MIT", """MIT License
+
+Copyright (c) 2020 A Nobody
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""),
+    ("BSD", """Copyright (c) 2020, A Nobody
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""),
+    ("Apache-2.0", """Copyright 2020 A Nobody
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""),
+])
+def test_full_notices_are_found_however_wrapped(licence, notice):
+    # The copyright holders are made up for the test.
+    rules = licences.LicenceRules(licences.SENTENCES, licences.RULES)
+    commented = "\n".join(f"# {line}" for line in notice.split("\n"))
+    for text in (notice, commented, " ".join(notice.split()), "Before.\n" + notice + "\nAfter"):
+        assert [name for name, _ in rules.find(text)] == [licence]
+
+
+def test_every_known_licence_sentence_is_cut_as_one():
+    assert all(licences.sentences(s) == [licences.normalise(s)] for s in licences.SENTENCES.values())
+    rules = licences.LicenceRules(licences.SENTENCES, licences.RULES)
+    for licence, names in licences.RULES:
+        assert rules.find("\n".join(licences.SENTENCES[n] for n in names)) == [(licence, 0)]
+        assert rules.find(" ".join(licences.SENTENCES[n] for n in names if n != "mit-title"))[0] == (licence, 0)
+
+
 def test_neighbours_of_few_vectors_are_exact(spark):
     x = np.random.default_rng(6).standard_normal((60, 8))
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(100, None), (101, [0.0] * 8), (102, [float("nan")] * 8)]
