@@ -7,7 +7,7 @@ acceptor again. Before and after the edit both words follow the same path, so
 the composition falls apart by what surrounds the edit: each word is cut into
 pieces of at most PIECE letters, and all words that agree outside one piece
 form one initial state. Spark spreads these states over the tasks. A task
-keeps one acceptor for all its states and composes each suffix state once.
+keeps one acceptor for many states and composes each suffix state once.
 
 The words of one initial state differ only in PIECE + 1 letters at most, so
 their number is bounded by the alphabet, not by the corpus.
@@ -30,6 +30,8 @@ MIN_LENGTH = 5
 MIN_COUNT = 3
 PIECE = 6
 FLUSH = 500_000
+# States and strings that a task's machine holds before it starts afresh.
+MACHINE = 200_000
 WORD = r"[A-Za-zÀ-ÿ]"
 
 
@@ -74,6 +76,7 @@ class Composition:
         self.final: list[bool] = []
         self.same: dict[tuple[int, int], list[str]] = {}
         self.edited: dict[int, list[tuple[str, str]]] = {}
+        self.size = 0
 
     def state(self, strings: list[str]) -> int:
         """The state accepting exactly ``strings``; equal sets share it."""
@@ -87,6 +90,7 @@ class Composition:
             self.states[key] = len(self.arcs)
             self.arcs.append(arcs)
             self.final.append(key[0])
+            self.size += 1
         return self.states[key]
 
     def common(self, a: int, b: int) -> list[str]:
@@ -99,6 +103,7 @@ class Composition:
                 if letter in other:
                     found += [letter + s for s in self.common(target, other[letter])]
             self.same[pair] = found
+            self.size += 1 + len(found)
         return self.same[pair]
 
     def pairs(self, q: int) -> list[tuple[str, str]]:
@@ -113,6 +118,7 @@ class Composition:
                 for other, end in arcs[k + 1:]:
                     found += [(letter + s, other + s) for s in self.common(target, end)]
             self.edited[q] = found
+            self.size += 1 + len(found)
         return self.edited[q]
 
 
@@ -125,9 +131,8 @@ def near_words(words: DataFrame) -> DataFrame:
                                columns=["around", "base", "piece", "n"])
 
     def compose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        machine = Composition()
+        machine, rows = Composition(), []
         for b in batches:
-            rows = []
             for around, base, pieces, counts in zip(b["around"], b["base"], b["pieces"], b["counts"]):
                 n = dict(zip(pieces, counts))
                 before, after = around.split("*")
@@ -138,9 +143,12 @@ def near_words(words: DataFrame) -> DataFrame:
                     if len(u) == shorter and not (after and len(v) > len(u) and v.startswith(u)):
                         first, second = before + u + after, before + v + after
                         rows += [(first, second, n[v]), (second, first, n[u])]
-            yield pd.DataFrame(rows, columns=["word", "other", "other_n"])
-            if len(machine.states) + len(machine.same) > FLUSH:
-                machine = Composition()
+                if machine.size > MACHINE:
+                    machine = Composition()
+                if len(rows) > MACHINE:
+                    yield pd.DataFrame(rows, columns=["word", "other", "other_n"])
+                    rows = []
+        yield pd.DataFrame(rows, columns=["word", "other", "other_n"])
 
     starts = (words.mapInPandas(cut, "around string, base int, piece string, n long").groupBy("around", "base")
               .agg(F.collect_list(F.struct("piece", "n")).alias("words")).where(F.size("words") > 1)
