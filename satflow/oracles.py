@@ -32,6 +32,9 @@ SQL_FILES = {
     "distinct_nonzero_amounts": ("satflow.plans", "distinct_nonzero_amounts.sql"),
     "assign_nearest_centroid": ("satflow.plans", "nearest_start_centroid.sql"),
     "cluster_step": ("satflow.plans", "first_cluster_update.sql"),
+    "trace_tagged_coins": ("satflow.plans", "tagged_coin_traces.sql"),
+    "coin_vintages_by_year": ("satflow.plans", "coin_vintages.sql"),
+    "wealth_concentration_by_year": ("satflow.plans", "wealth_concentration.sql"),
     "market_change": ("satflow.plans", "market_change.sql"),
     "denormalize_inputs_by_year": ("satflow.plans", "denormalized_inputs.sql"),
     "denormalize_outputs_by_year": ("satflow.plans", "denormalized_outputs.sql"),
