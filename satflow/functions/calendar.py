@@ -7,6 +7,8 @@ even when the timestamp runs backwards against block height.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,9 +27,16 @@ def calendar_parts(date_col: str) -> list[Column]:
     return [F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day")]
 
 
-def local_date(epoch_seconds: Column | str, tz: str = "UTC") -> Column:
-    """Calendar date of an epoch-seconds column in time zone ``tz``."""
+def in_year(epoch_seconds: str, year: int) -> Column:
+    """Whether an epoch-seconds column lies in a UTC year, as a range that
+    reaches a Parquet scan."""
+    start, end = (int(datetime.datetime(y, 1, 1, tzinfo=datetime.timezone.utc).timestamp()) for y in (year, year + 1))
+    return (F.col(epoch_seconds) >= start) & (F.col(epoch_seconds) < end)
+
+
+def local_seconds(epoch_seconds: Column | str, time_zone: str) -> Column:
+    """Epoch seconds moved by the offset of ``time_zone`` at that moment, so
+    that their UTC date is the calendar date there, daylight saving included.
+    The session's own zone plays no part."""
     c = F.col(epoch_seconds) if isinstance(epoch_seconds, str) else epoch_seconds
-    if tz == "UTC":
-        return utc_date(c)
-    return F.to_date(F.from_utc_timestamp(F.timestamp_seconds(c), tz))
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(c), time_zone))

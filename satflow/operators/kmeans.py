@@ -328,7 +328,7 @@ def _read_history(spark, path, schema):
 
 
 def _append_history(spark, path, rows, schema):
-    if path is None or not rows:
+    if path is None:
         return
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
 

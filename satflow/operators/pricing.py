@@ -32,14 +32,18 @@ def ledger_days(blocks: DataFrame) -> DataFrame:
 
 
 def daily_price(book: DataFrame, blocks: DataFrame, default_price: float = DEFAULT_PRICE) -> DataFrame:
-    """Latest known price on or before each ledger day.
+    """``price_on_days`` of every ledger day."""
+    return price_on_days(book, ledger_days(blocks), default_price)
+
+
+def price_on_days(book: DataFrame, days: DataFrame, default_price: float = DEFAULT_PRICE) -> DataFrame:
+    """Latest known price on or before each of ``days`` (distinct tx_date).
 
     Columns: tx_date, price, price_date_used (null when ``default_price`` is
     used because the book has no earlier date). A day missing from the book
     takes the latest earlier book day, however far back.
     """
     prices = usable_prices(book)
-    days = ledger_days(blocks)
     marks = (days.select("tx_date", F.lit(None).cast("double").alias("price"),
                          F.lit(None).cast("date").alias("used"), F.lit(True).alias("is_day"))
              .unionByName(prices.select(F.col("price_date").alias("tx_date"), "price",

@@ -15,6 +15,7 @@ from satflow import schemas
 from satflow.operators import kmeans
 from satflow.plans.settlement import Ledger, build_transactions, read_stored
 from satflow.session import new_run_dir
+from satflow.sources import ledger as src
 from satflow.sources import sinks
 
 YEAR = ["year"]
@@ -66,12 +67,7 @@ def label_with(txs: DataFrame, history: DataFrame, keys=YEAR) -> DataFrame:
 
 def read_labelled(spark: SparkSession, path: str, years=None) -> DataFrame:
     """A stored labelled-transactions table, columns in stored order."""
-    df = spark.read.parquet(path)
-    if years is not None:
-        df = df.where(F.col("year").isin(list(years)))
-    types = {f.name: f.dataType for f in schemas.TRANSACTIONS.fields}
-    return df.select(*[F.col(c).cast(types[c]) for c in schemas.TRANSACTION_COLUMNS],
-                     F.col("cluster_id").cast("int"), F.col("centroid").cast("double"))
+    return src.read_transactions(spark, path, years, schema=schemas.LABELLED)
 
 
 def distinct_nonzero_amounts(spark: SparkSession, ledger_dir: str) -> DataFrame:

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from satflow.functions.calendar import in_year
 from satflow.operators import quality
 from satflow.operators.ledger import block_calendar, known_transactions
 from satflow.plans.settlement import Ledger
 from satflow.session import new_run_dir
 from satflow.sources import ingest
+from satflow.sources import ledger as src
 from satflow.sources import sinks
 
 
@@ -77,16 +77,11 @@ def validate_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
                                    led.prices, led.tags)
 
 
-def _epoch(year: int) -> int:
-    return int(datetime.datetime(year, 1, 1, tzinfo=datetime.timezone.utc).timestamp())
-
-
 def _year_blocks(blocks: DataFrame, year: int | None) -> DataFrame:
     """Block calendar, limited to one UTC year when ``year`` is given; the
     year becomes a timestamp range so the filter reaches the Parquet scan."""
     if year is not None:
-        blocks = blocks.where((F.col("block_timestamp") >= _epoch(year))
-                              & (F.col("block_timestamp") < _epoch(year + 1)))
+        blocks = blocks.where(in_year("block_timestamp", year))
     return block_calendar(blocks)
 
 
@@ -115,10 +110,7 @@ def _denormalize(spark, ledger_dir, side, year, out_dir):
         sinks.write_by_year(rows, out, mode="overwrite")
     else:
         sinks.replace_year(rows, out, year)
-    stored = spark.read.parquet(out)
-    if year is not None:
-        stored = stored.where(F.col("year") == year)
-    return stored.select(*[F.col(c).cast(rows.schema[c].dataType) for c in rows.columns])
+    return src.read_transactions(spark, out, year, schema=rows.schema)
 
 
 def denormalize_inputs_by_year(spark: SparkSession, ledger_dir: str, year: int | None = None,

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from satflow import schemas
+from satflow.functions.calendar import in_year, local_seconds
 from satflow.operators import pricing, settlement
+from satflow.operators.ledger import known_transactions
 from satflow.session import new_run_dir
 from satflow.sources import ledger as src
 from satflow.sources import sinks
@@ -25,6 +27,31 @@ class Ledger:
     prices: DataFrame
     tags: DataFrame
 
+    @classmethod
+    def read_text(cls, spark: SparkSession, text_dir: str, time_zone: str) -> "Ledger":
+        """The same dumps as text files: ``<table>.tsv`` and ``price_book.csv``.
+        Block times become wall-clock times of ``time_zone``."""
+        folder = text_dir.rstrip("/")
+        blocks = src.read_tsv(spark, f"{folder}/blocks.tsv", "blocks")
+        return cls(
+            blocks=blocks.withColumn("block_timestamp", local_seconds("block_timestamp", time_zone)),
+            overview=src.read_tsv(spark, f"{folder}/tx_overview.tsv", "tx_overview"),
+            inputs=src.read_tsv(spark, f"{folder}/tx_inputs.tsv", "tx_inputs"),
+            outputs=src.read_tsv(spark, f"{folder}/tx_outputs.tsv", "tx_outputs"),
+            prices=src.read_price_csv(spark, f"{folder}/price_book.csv"),
+            tags=spark.createDataFrame([], schemas.ADDRESS_TAGS),
+        )
+
+    def of_year(self, year: int) -> "Ledger":
+        """Only what settling the transactions of one UTC year needs. Ids grow
+        with the ledger, so their range in that year prunes the scans of
+        inputs and outputs before any of their rows is shuffled."""
+        blocks = self.blocks.where(in_year("block_timestamp", year))
+        overview = known_transactions(self.overview).join(blocks.select("block_id"), "block_id", "left_semi")
+        low, high = overview.agg(F.coalesce(F.min("tx_id"), F.lit(0)), F.coalesce(F.max("tx_id"), F.lit(-1))).first()
+        own = F.col("tx_id").between(low, high)
+        return replace(self, blocks=blocks, overview=overview, inputs=self.inputs.where(own), outputs=self.outputs.where(own))
+
     @classmethod
     def read(cls, spark: SparkSession, ledger_dir: str) -> "Ledger":
         return cls(
@@ -53,9 +80,7 @@ def settled(spark: SparkSession, ledger_dir: str, compat: bool = False) -> DataF
 
 def read_stored(spark: SparkSession, path: str, years=None) -> DataFrame:
     """A stored transactions table, columns in their stored order."""
-    df = src.read_transactions(spark, path, years)
-    return df.select(*[F.col(c).cast(schemas.TRANSACTIONS[c].dataType)
-                       for c in schemas.TRANSACTION_COLUMNS])
+    return src.read_transactions(spark, path, years)
 
 
 def settle_transactions(spark: SparkSession, ledger_dir: str, out_dir: str | None = None,
@@ -73,6 +98,18 @@ def settle_transactions(spark: SparkSession, ledger_dir: str, out_dir: str | Non
     return read_stored(spark, out)
 
 
+def settle_text_dumps(spark: SparkSession, text_dir: str, time_zone: str = "America/New_York",
+                      out_dir: str | None = None) -> DataFrame:
+    """Settle the text files of ``text_dir`` by the calendar of ``time_zone``:
+    date, year and price of a transaction follow its block's date there.
+
+    The ledger tables are tab-separated without a header, nulls empty; the
+    price book is comma-separated with one, nulls as ``null``."""
+    out = out_dir or new_run_dir(spark, "transactions")
+    sinks.write_by_year(build_transactions(Ledger.read_text(spark, text_dir, time_zone)), out, "overwrite")
+    return read_stored(spark, out)
+
+
 def settle_transactions_compat(spark: SparkSession, ledger_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """Settle with the original study's netting, price rules and whole-coin

@@ -14,25 +14,23 @@ from satflow.sources import ledger as src
 from satflow.sources import sinks
 
 
-def busiest_year(txs: DataFrame) -> int:
-    """The year with the most rows (the earliest on ties); one small
-    aggregate row per year reaches the driver."""
+def busiest_year(txs: DataFrame) -> int | None:
+    """The year with the most rows (the earliest on ties), None without rows;
+    one small aggregate row per year reaches the driver."""
     row = (txs.groupBy("year").count()
            .orderBy(F.desc("count"), "year").limit(1).collect())
-    if not row:
-        raise ValueError("the table has no rows")
-    return int(row[0]["year"])
+    return int(row[0]["year"]) if row else None
 
 
 def rerun_year(spark: SparkSession, ledger_dir: str, table: str, year: int) -> DataFrame:
     """Settle ``year`` again and replace only that partition of ``table``.
 
-    Other partitions keep their files. The partition is replaced by a
-    dynamic partition overwrite, so a missing, partial or stale partition
+    Only that year's transactions are read and settled, and other partitions
+    keep their files. The partition is overwritten whole, so a missing, partial or stale partition
     left by an interrupted run ends up holding exactly the year's settled
     transactions, and running again gives the same rows.
     """
-    txs = build_transactions(Ledger.read(spark, ledger_dir))
+    txs = build_transactions(Ledger.read(spark, ledger_dir).of_year(year))
     sinks.replace_year(txs, table, year)
     return read_stored(spark, table, years=[year])
 
@@ -43,13 +41,16 @@ def compact_year(spark: SparkSession, ledger_dir: str, year: int | None = None,
     a separate destination; the stored table stays unchanged.
 
     Without ``table`` the dumps are settled and stored first. Without
-    ``year`` the busiest year is compacted.
+    ``year`` the busiest year is compacted; a table without rows stays as
+    it is.
     """
     if table is None:
         table = new_run_dir(spark, "transactions")
         sinks.write_by_year(build_transactions(Ledger.read(spark, ledger_dir)), table, "overwrite")
     if year is None:
-        year = busiest_year(spark.read.parquet(table).select("year"))
+        year = busiest_year(read_stored(spark, table).select("year"))
+        if year is None:
+            return read_stored(spark, table)
     dest = dest or new_run_dir(spark, f"transactions_{year}_compact")
     sinks.compact_year(spark, table, dest, year, n_files)
     return read_stored(spark, dest, years=[year])
@@ -80,7 +81,7 @@ def first_transactions(spark: SparkSession, table: str, n: int = 20) -> DataFram
     ``n`` rows, and any other year whose smallest tx_id is not above their
     largest is added. The top-n itself is a distributed take-ordered.
     """
-    ids = spark.read.parquet(table).select("year", "tx_id")
+    ids = read_stored(spark, table).select("year", "tx_id")
     stats = (ids.groupBy("year").agg(F.min("tx_id").alias("lo"), F.max("tx_id").alias("hi"),
                                      F.count(F.lit(1)).alias("n")).collect())
     stats.sort(key=lambda r: r["lo"])

@@ -52,6 +52,25 @@ ADDRESS_TAGS = T.StructType([
     T.StructField("note", T.StringType()),
 ])
 
+FEED_INPUTS = T.StructType([
+    T.StructField("tx_id", T.LongType()),
+    T.StructField("input_seq", T.IntegerType()),
+    T.StructField("addr_id", T.LongType()),
+    T.StructField("value_sat", T.LongType()),
+    T.StructField("block_time", T.TimestampType()),
+    T.StructField("arrived_at", T.TimestampType()),
+])
+
+FEED_OUTPUTS = T.StructType([
+    T.StructField("output_seq", f.dataType) if f.name == "input_seq" else f for f in FEED_INPUTS.fields])
+
+DAILY_VOLUME = T.StructType([
+    T.StructField("tx_date", T.DateType()),
+    T.StructField("n_tx", T.LongType()),
+    T.StructField("total_net_sat", T.LongType()),
+    T.StructField("total_usd", T.DoubleType()),
+])
+
 RAW = {
     "blocks": BLOCKS,
     "tx_overview": TX_OVERVIEW,
@@ -59,6 +78,8 @@ RAW = {
     "tx_outputs": TX_OUTPUTS,
     "price_book": PRICE_BOOK,
     "address_tags": ADDRESS_TAGS,
+    "feed_inputs": FEED_INPUTS,
+    "feed_outputs": FEED_OUTPUTS,
 }
 
 # Columns of the settled transactions table, in stored order.
@@ -82,4 +103,7 @@ TRANSACTIONS = T.StructType([
     T.StructField("price", T.DoubleType()),
 ])
 
-LABELLED_COLUMNS = TRANSACTION_COLUMNS + ["cluster_id", "centroid"]
+LABELLED = T.StructType(TRANSACTIONS.fields + [
+    T.StructField("cluster_id", T.IntegerType()),
+    T.StructField("centroid", T.DoubleType()),
+])

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from satflow import schemas
 
@@ -79,13 +80,16 @@ def read_price_day_close(spark: SparkSession, path: str, header: bool = True) ->
             .select("price_date", F.col("adj_close").alias("price")))
 
 
-def read_transactions(spark: SparkSession, path: str, years=None, columns=None) -> DataFrame:
-    """Read a stored, year-partitioned table, pruned to ``years`` and ``columns``.
+def read_transactions(spark: SparkSession, path: str, years=None, columns=None,
+                      schema: T.StructType = schemas.TRANSACTIONS) -> DataFrame:
+    """Read a stored, year-partitioned table with its declared ``schema``,
+    pruned to ``years`` and ``columns``. A table stored without rows has no
+    files and reads as empty.
 
     The year filter is a partition filter, so only those folders are listed
     and scanned; the column list reaches the Parquet reader.
     """
-    df = spark.read.parquet(path)
+    df = spark.read.schema(schema).parquet(path).select(*schema.names)
     if years is not None:
         years = [years] if isinstance(years, int) else list(years)
         df = df.where(F.col("year").isin(years))

@@ -9,7 +9,8 @@ import os
 import duckdb
 import pandas as pd
 
-LEDGER_TABLES = ["blocks", "tx_overview", "tx_inputs", "tx_outputs", "price_book", "address_tags"]
+LEDGER_TABLES = ["blocks", "tx_overview", "tx_inputs", "tx_outputs", "price_book", "address_tags", "feed_inputs",
+                 "feed_outputs"]
 
 
 def duck(ledger_dir: str, sql: str) -> pd.DataFrame:
