@@ -78,6 +78,35 @@ def market_change(txs: DataFrame, from_year: int, to_year: int) -> DataFrame:
         "price_from", "price_to", _pct(F.col("price_to"), F.col("price_from")).alias("price_ratio_pct"))
 
 
+def class_migration(labelled: DataFrame, names: DataFrame) -> DataFrame:
+    """Each main sender's spending class in one year and the next.
+
+    A sender's class is the one with most of its transactions of the year, the
+    highest rank on ties. Counting by class comes first, so that a sender with
+    very many transactions is a few rows. Years that are not neighbours are
+    not compared."""
+    counts = (labelled.where("in_addr is not null").groupBy("in_addr", "year", "cluster_id")
+              .agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(names), ["year", "cluster_id"]))
+    yearly = counts.groupBy("in_addr", "year").agg(F.max(F.struct("n", "class_rank", "class_name")).alias("c"))
+    own = Window.partitionBy("in_addr").orderBy("year")
+    pairs = yearly.select("in_addr", F.col("year").alias("from_year"), "c", F.lead("year").over(own).alias("to_year"),
+                          F.lead("c").over(own).alias("next"))
+    return pairs.where("to_year = from_year + 1").select(
+        "in_addr", "from_year", "to_year", F.col("c.class_rank").alias("from_class_rank"),
+        F.col("c.class_name").alias("from_class"), F.col("next.class_rank").alias("to_class_rank"),
+        F.col("next.class_name").alias("to_class"))
+
+
+def class_senders(labelled: DataFrame, names: DataFrame, class_name: str = "Big Fish") -> DataFrame:
+    """(addr_id, n_tx, total_usd, first_year, last_year) of every main sender
+    with a transaction of the class, over all years."""
+    cls = names.where(F.col("class_name") == class_name).select("year", "cluster_id")
+    return (labelled.where("in_addr is not null").join(F.broadcast(cls), ["year", "cluster_id"])
+            .groupBy(F.col("in_addr").alias("addr_id"))
+            .agg(F.count(F.lit(1)).alias("n_tx"), F.sum("sum_usd").alias("total_usd"),
+                 F.min("year").alias("first_year"), F.max("year").alias("last_year")))
+
+
 def top_by_year(per_sender: DataFrame, n: int) -> DataFrame:
     """Rank aggregated (year, in_addr) rows by total_usd descending, then
     in_addr, and keep ranks <= n. Ranking happens after aggregation, so each

@@ -52,6 +52,13 @@ def class_addresses(spark: SparkSession, ledger_dir: str, class_name: str = "Big
     return reports.class_addresses(labelled, names, class_name, n)
 
 
+def year_over_year_class_migration(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """How each main sender's spending class changes from year to year."""
+    full, history = fit_history(spark, ledger_dir)
+    names = kmeans.class_names(kmeans.final_centroids(history, YEAR), YEAR)
+    return reports.class_migration(label_with(full.select("year", "in_addr", "sum_usd"), history), names)
+
+
 def daily_volume(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Daily count, satoshis and dollars of settled transactions."""
     return reports.daily_volume(build_transactions(Ledger.read(spark, ledger_dir)))

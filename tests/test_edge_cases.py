@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from satflow import schemas
-from satflow.operators import communities, graph, kmeans
+from satflow.operators import communities, graph, kmeans, reports
 from satflow.sources import ingest, sinks
 
 
@@ -21,6 +22,36 @@ def test_every_user_of_a_long_chain_gets_a_community(spark):
     assert {r.community_id for r in rows} == set(range(4))
 
 
+def test_chains_need_no_round_per_step(spark):
+    n = 1000
+    edges = spark.range(n - 1).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    comps = spark.range(n).select(F.col("id").alias("user_id"), F.lit(0).cast("long").alias("component"),
+                                    F.lit(n).cast("long").alias("n_users"))
+    labels, rounds, _ = communities.fluid_communities(comps, edges, k=4, max_iter=1)
+    found = [r.community_id for r in labels.orderBy("user_id").collect()]
+    assert len(found) == n and set(found) == set(range(4)) and rounds <= communities.SPREAD_ROUNDS + 1
+    # Regions join whole, so communities stay in one piece but for the last round's moves.
+    assert sum(a != b for a, b in zip(found, found[1:])) <= 12
+
+
+def test_users_without_a_way_to_a_seed_are_an_error(spark):
+    edges = spark.createDataFrame([(0, 1), (1, 2), (2, 3)], "src long, dst long")
+    comps = spark.createDataFrame([(u, 0, 6) for u in range(6)], "user_id long, component long, n_users long")
+    with pytest.raises(ValueError, match="no edges"):
+        communities.fluid_communities(comps, edges, k=1)
+
+
+def test_class_migration_between_neighbouring_years(spark):
+    ranks = {2015: [1, 1, 3], 2016: [2, 4], 2018: [5]}
+    rows = [(year, 7, rank * 10) for year, found in ranks.items() for rank in found]
+    rows += [(2015, None, 10), (2016, None, 10), (2016, 8, 10), (2015, 9, 20), (2016, 9, 20)]
+    labelled = spark.createDataFrame(rows, "year int, in_addr long, cluster_id int")
+    names = spark.createDataFrame([(y, r * 10, float(r), r, f"class {r}") for y in ranks for r in range(1, 6)],
+                                  "year int, cluster_id int, centroid double, class_rank int, class_name string")
+    assert {tuple(r) for r in reports.class_migration(labelled, names).collect()} == {
+        (7, 2015, 2016, 1, "class 1", 4, "class 4"), (9, 2015, 2016, 2, "class 2", 2, "class 2")}
+
+
 def test_converged_communities_are_stable(spark):
     cliques = [(a + i, a + j) for a in (0, 10) for i in range(6) for j in range(i)] + [(0, 10)]
     edges = spark.createDataFrame(cliques, "src long, dst long")
