@@ -103,7 +103,8 @@ def _scanner(shared: Broadcast):
                              sorted(i for i in items if i is not None), len(tokens)))
             yield pd.DataFrame(rows, columns=["leak_words", "leak_items", "leak_total"])
 
-    return scan
+    # Else a filter on the result would scan every text a second time.
+    return scan.asNondeterministic()
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, slice_characters: int = SLICE_CHARACTERS) -> DataFrame:
