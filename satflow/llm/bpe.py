@@ -15,6 +15,7 @@ import json
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,9 @@ from tokenizers import Tokenizer
 from satflow.llm.tables import table, texts_of
 
 VOCABULARY = "word_bpe_49k.json"
-CACHE_WORDS = 400_000
-TABLE_ENTRIES = 2_000_000
+# Both tables start afresh when full; together they take some 100 MB of a task.
+CACHE_WORDS = 150_000
+TABLE_ENTRIES = 500_000
 END = "</w>"
 
 
@@ -44,7 +46,7 @@ class MergeAutomaton:
         self.lost: dict[tuple[int, int], int] = {}
         self.born: dict[int, int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
-        self.known: dict[tuple[int, int], bool] = {}
+        self.known: dict[int, bool] = {}
         for rank, (a, b) in enumerate(merges, 1):
             first, second, merged = vocabulary[a], vocabulary[b], vocabulary[a + b]
             if self._arc(first, second):
@@ -77,11 +79,12 @@ class MergeAutomaton:
 
     def reads(self, token: int, following: int) -> bool:
         """The transition table's entry, worked out on first use."""
-        answer = self.known.get((token, following))
+        key = token << 32 | following
+        answer = self.known.get(key)
         if answer is None:
             if len(self.known) >= TABLE_ENTRIES:
                 self.known.clear()
-            answer = self.known[token, following] = self._arc(token, following)
+            answer = self.known[key] = self._arc(token, following)
         return answer
 
     def encode(self, symbols: str) -> list[int]:
@@ -130,12 +133,13 @@ class WordEncoder:
 
     def encode(self, text: str) -> list[int]:
         out: list[int] = []
+        cached = self.cache.get
         for k, piece in enumerate(self.marks.split(text)):
             if k % 2:
                 out.append(self.special[piece])
             elif piece:
                 for word in self.split.findall(self.normalizer.normalize_str(piece)):
-                    out += self.word(word)
+                    out += cached(word) or self.word(word)
         return out
 
     def decode(self, ids: list[int]) -> str:
@@ -158,8 +162,12 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(shared.value)
         for b in batches:
-            ids = [encoder.encode(t) for t in texts_of(b)]
-            yield pd.DataFrame({"token_ids": ids, "decoded": [encoder.decode(i) for i in ids]})
+            ids, decoded = [], []
+            for text in texts_of(b):
+                found = encoder.encode(text)
+                ids.append(np.array(found, np.int32))
+                decoded.append(encoder.decode(found))
+            yield pd.DataFrame({"token_ids": ids, "decoded": decoded})
 
     return (docs.drop("token_ids", "decoded").withColumn("_coded", coded("text"))
             .select("*", "_coded.token_ids", "_coded.decoded").drop("_coded"))
