@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from satflow.operators.ledger import distinct_inputs, distinct_outputs
-from satflow.operators.skew import split_join
+from satflow.operators.skew import join_group_value, split_join
 from satflow.session import materialize
 
 MAX_ROUNDS = 200
+ID_RANGES = 1024
 # Below every transaction id: the cut-off of an empty prefix.
 NO_TRANSACTION = -(1 << 63)
 
@@ -29,34 +30,43 @@ def _normalized(edges: DataFrame) -> DataFrame:
             .where(F.col("a") != F.col("b")).distinct())
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, n_edges: int) -> DataFrame:
     both = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (both.where(F.col("v") > F.col("u")).join(m, "u")
-            .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
+    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count(F.lit(1)).alias("size"))
+    larger = both.where(F.col("v") > F.col("u"))
+    return join_group_value(larger, m, "u", "m", n_edges).select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    m = e.groupBy("a").agg(F.min("b").alias("m"))
-    j = e.join(m, "a")
-    moved = j.where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+def _small_star(e: DataFrame, n_edges: int) -> DataFrame:
+    m = e.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("size"))
+    moved = (join_group_value(e, m, "a", "m", n_edges).where(F.col("b") != F.col("m"))
+             .select(F.col("b").alias("a"), F.col("m").alias("b")))
     return moved.unionByName(m.select("a", F.col("m").alias("b"))).distinct()
 
 
+def _summary(e: DataFrame) -> tuple:
+    """Number of edges and the sum of their hashes: equal for equal edges."""
+    return tuple(e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
 def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, component) for every node of ``edges`` (src, dst), the
     component named by its smallest node.
 
+    The star of a node with very many neighbours is spread over the tasks.
     Raises if the rounds do not converge within ``max_rounds`` rather than
     returning an unconverged labelling.
     """
     e = materialize(_normalized(edges))
+    before = _summary(e)
     for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(e)))
-        if nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty():
+        nxt = materialize(_small_star(_large_star(e, before[0]), before[0]))
+        after = _summary(nxt)
+        # Equal summaries of different edges are all but impossible; make sure.
+        if after == before and nxt.exceptAll(e).isEmpty():
             break
-        e = nxt
+        e, before = nxt, after
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # A converged graph is a set of stars: every node points to its root.
@@ -66,12 +76,27 @@ def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
 
 
 def prefix_cutoff(overview: DataFrame, n: int) -> int:
-    """Largest tx_id among the ``n`` smallest known transactions (a
-    distributed top-n; one number reaches the driver); NO_TRANSACTION when
-    there is none."""
-    ids = overview.select("tx_id").distinct().orderBy("tx_id").limit(n)
-    largest = ids.agg(F.max("tx_id")).first()[0]
-    return NO_TRANSACTION if largest is None else largest
+    """Largest tx_id among the ``n`` smallest known transactions;
+    NO_TRANSACTION when there is none.
+
+    Ids are counted by range, then within the range that holds the n-th, down
+    to a single id. Nothing is sorted, and at most ID_RANGES counts at a time
+    reach the driver."""
+    ids = materialize(overview.select("tx_id").where("tx_id is not null").distinct())
+    low, high, total = ids.agg(F.min("tx_id"), F.max("tx_id"), F.count("tx_id")).first()
+    if n <= 0 or total == 0:
+        return NO_TRANSACTION
+    left = min(n, total)
+    while low < high:
+        width = (high - low) // ID_RANGES + 1
+        inside = ids.where(F.col("tx_id").between(low, high))
+        counts = inside.groupBy(F.expr(f"(tx_id - {low}) div {width}").alias("slot")).count()
+        for slot, size in sorted(counts.collect()):
+            if size >= left:
+                break
+            left -= size
+        low, high = low + slot * width, min(high, low + (slot + 1) * width - 1)
+    return low
 
 
 def ledger_prefix(df: DataFrame, cutoff: int | None) -> DataFrame:
@@ -124,13 +149,19 @@ def user_graph(sender: DataFrame, receivers: DataFrame) -> DataFrame:
             .distinct().groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight")))
 
 
+def payments(sender: DataFrame, outs_valued: DataFrame, users: DataFrame) -> DataFrame:
+    """(tx_id, sender, receiver, sat): what each transaction's user paid to
+    each other user. ``outs_valued`` has (tx_id, addr_id, value_sat) rows."""
+    return (split_join(outs_valued, users, "addr_id").join(sender, "tx_id")
+            .where(F.col("sender") != F.col("user_id"))
+            .groupBy("tx_id", "sender", F.col("user_id").alias("receiver"))
+            .agg(F.sum("value_sat").alias("sat")))
+
+
 def value_weighted_user_graph(sender: DataFrame, outs_valued: DataFrame, users: DataFrame) -> DataFrame:
     """User edges with the number of transactions and the satoshis paid in
     each direction. ``outs_valued`` has (tx_id, addr_id, value_sat) rows."""
-    paid = (split_join(outs_valued, users, "addr_id").join(sender, "tx_id")
-            .where(F.col("sender") != F.col("user_id"))
-            .groupBy("tx_id", "sender", F.col("user_id").alias("receiver"))
-            .agg(F.sum("value_sat").alias("v")))
+    paid = payments(sender, outs_valued, users).withColumnRenamed("sat", "v")
     src = F.least("sender", "receiver")
     dst = F.greatest("sender", "receiver")
     per_tx = paid.groupBy("tx_id", src.alias("src"), dst.alias("dst")).agg(
@@ -145,21 +176,21 @@ def components(user_ids: DataFrame, edges: DataFrame) -> DataFrame:
     """(user_id, component, n_users) for every user; isolated users are
     their own component."""
     labels = component_labels(edges.select("src", "dst")).withColumnRenamed("node", "user_id")
-    comp = (user_ids.select("user_id").distinct().join(labels, "user_id", "left")
-            .select("user_id", F.coalesce("component", "user_id").alias("component")))
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("n_users"))
-    return comp.join(sizes, "component").select("user_id", "component", "n_users")
+    comp = materialize(user_ids.select("user_id").distinct().join(labels, "user_id", "left")
+                       .select("user_id", F.coalesce("component", "user_id").alias("component")))
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("n_users")).withColumn("size", F.col("n_users"))
+    return join_group_value(comp, sizes, "component", "n_users", comp.count()).select("user_id", "component", "n_users")
 
 
 def member_interactions(edges: DataFrame, communities: DataFrame) -> DataFrame:
     """Per user (user_id, component, community_id): the number of distinct
     neighbours in its own community; 0 for users without such neighbours."""
     c = communities.select("user_id", "component", "community_id")
-    both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
-        edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))).distinct()
+    both = materialize(edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
+        edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))).distinct())
     cu = c.select(F.col("user_id").alias("u"), F.col("component").alias("cu"), F.col("community_id").alias("ku"))
     cv = c.select(F.col("user_id").alias("v"), F.col("component").alias("cv"), F.col("community_id").alias("kv"))
-    inside = (both.join(cu, "u").join(cv, "v")
+    inside = (split_join(materialize(split_join(both, cu, "u")), cv, "v")
               .where((F.col("cu") == F.col("cv")) & (F.col("ku") == F.col("kv")))
               .groupBy("u").agg(F.count(F.lit(1)).alias("interactions")))
     return (c.join(inside.withColumnRenamed("u", "user_id"), "user_id", "left")
@@ -184,12 +215,12 @@ def address_usage(ins: DataFrame, outs: DataFrame, users: DataFrame) -> DataFram
     distinct transactions, and whether it is the user's most-used address
     (the largest n_tx, smallest addr_id on ties)."""
     n_tx = ins.unionByName(outs).distinct().groupBy("addr_id").agg(F.count(F.lit(1)).alias("n_tx"))
-    a = users.join(n_tx, "addr_id", "left").select(
-        "addr_id", "user_id", F.coalesce("n_tx", F.lit(0)).alias("n_tx"))
+    a = materialize(users.join(n_tx, "addr_id", "left").select(
+        "addr_id", "user_id", F.coalesce("n_tx", F.lit(0)).alias("n_tx")))
     per_user = a.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_addresses"),
         F.max(F.struct(F.col("n_tx"), (-F.col("addr_id")).alias("neg")))["neg"].alias("neg_best"))
-    return a.join(per_user, "user_id").select(
+    return split_join(a, per_user, "user_id").select(
         "addr_id", "user_id", "n_addresses", "n_tx",
         (F.col("addr_id") == -F.col("neg_best")).alias("most_used"))
 
@@ -218,10 +249,11 @@ def tagged_counterparties(ins: DataFrame, outs: DataFrame, sender: DataFrame,
     """Per (tag, user): transactions in which the user paid an address of
     another user carrying the tag, in which the user (not the sender)
     received from a transaction with a tagged input, and either."""
-    out_tags = (receivers_by_addr.join(tag_set, "addr_id").join(sender, "tx_id")
+    receivers_by_addr, tag_set = materialize(receivers_by_addr), materialize(tag_set)
+    out_tags = (split_join(receivers_by_addr, tag_set, "addr_id").join(sender, "tx_id")
                 .where(F.col("user_id") != F.col("sender"))
                 .select("tag", F.col("sender").alias("user_id"), "tx_id", F.lit(True).alias("paid")))
-    in_tags = ins.join(tag_set, "addr_id").select("tx_id", "tag").distinct()
+    in_tags = split_join(ins, tag_set, "addr_id").select("tx_id", "tag").distinct()
     recv = (receivers_by_addr.join(sender, "tx_id").where(F.col("user_id") != F.col("sender"))
             .select("tx_id", "user_id").distinct())
     received = (recv.join(in_tags, "tx_id")
@@ -232,5 +264,3 @@ def tagged_counterparties(ins: DataFrame, outs: DataFrame, sender: DataFrame,
         F.count(F.when(F.col("p") == 1, 1)).alias("n_tx_paid"),
         F.count(F.when(F.col("q") == 0, 1)).alias("n_tx_received"),
         F.count(F.lit(1)).alias("n_tx"))
-
-

@@ -10,10 +10,27 @@ by the usual shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def fair_share(spark: SparkSession) -> float:
+    """The share of all rows above which a key is hot: one shuffle
+    partition's, and at most 1%."""
+    return min(0.01, 1 / int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def join_group_value(rows: DataFrame, groups: DataFrame, key: str, value: str, n_rows: int) -> DataFrame:
+    """``rows`` with the non-null ``value`` of their group. ``groups`` has one
+    row per ``key`` with the group's number of rows as ``size``; ``n_rows`` is
+    the number of all rows. Values of groups above a fair share are broadcast:
+    there are at most 1 / share of those. The rest are shuffled."""
+    hot = F.col("size") > n_rows * fair_share(rows.sparkSession)
+    known = rows.join(F.broadcast(groups.where(hot).select(key, value)), key, "left")
+    cold = known.where(F.col(value).isNull()).drop(value).join(groups.where(~hot).select(key, value), key)
+    return known.where(F.col(value).isNotNull()).unionByName(cold)
+
+
 def split_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
                min_share: float | None = None) -> DataFrame:
     """``left.join(right, key, how)`` with the hot keys of ``left`` joined
@@ -22,7 +39,7 @@ def split_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
     ``min_share`` of the rows, by default one shuffle partition's fair share
     and at most 1%, which bounds the number of hot keys."""
     if min_share is None:
-        min_share = min(0.01, 1 / int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        min_share = fair_share(left.sparkSession)
     counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
     total = left.select(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(1))
     hot = (counts.join(F.broadcast(total), "_k")

@@ -35,6 +35,8 @@ SQL_FILES = {
     "trace_tagged_coins": ("satflow.plans", "tagged_coin_traces.sql"),
     "coin_vintages_by_year": ("satflow.plans", "coin_vintages.sql"),
     "wealth_concentration_by_year": ("satflow.plans", "wealth_concentration.sql"),
+    "spending_shifts_by_month": ("satflow.plans", "spending_shifts.sql"),
+    "category_payments_by_year": ("satflow.plans", "category_payments.sql"),
     "market_change": ("satflow.plans", "market_change.sql"),
     "denormalize_inputs_by_year": ("satflow.plans", "denormalized_inputs.sql"),
     "denormalize_outputs_by_year": ("satflow.plans", "denormalized_outputs.sql"),

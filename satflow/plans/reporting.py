@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from satflow.operators import kmeans, reports, settlement
+from satflow.operators import kmeans, reports, settlement, shifts
 from satflow.plans.clustering import YEAR, fit_history, label_with, read_labelled
 from satflow.plans.settlement import Ledger, build_transactions
 from satflow.session import new_run_dir
@@ -64,6 +64,12 @@ def daily_volume(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return reports.daily_volume(build_transactions(Ledger.read(spark, ledger_dir)))
 
 
+def spending_shifts_by_month(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """How differently each month's transaction values are distributed from
+    the month before, in dollars and in satoshis."""
+    return shifts.spending_shifts(build_transactions(Ledger.read(spark, ledger_dir)))
+
+
 def top_senders_by_year(spark: SparkSession, ledger_dir: str, n: int = 100) -> DataFrame:
     """Per year, the n main senders that moved the most dollars."""
     return reports.top_senders_by_year(build_transactions(Ledger.read(spark, ledger_dir)), n)
@@ -113,5 +119,3 @@ def ledger_to_market_profile(spark: SparkSession, ledger_dir: str, out_dir: str
     profile = reports.market_profile(labelled, names).select(*PROFILE_COLUMNS)
     profile.write.mode("overwrite").parquet(f"{run}/market_profile")
     return spark.read.parquet(f"{run}/market_profile").select(*PROFILE_COLUMNS)
-
-
