@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# So few rows fit in one task whatever their keys are.
+ONE_TASK_ROWS = 1_000_000
+
 
 def fair_share(spark: SparkSession) -> float:
     """The share of all rows above which a key is hot: one shuffle
@@ -24,7 +27,10 @@ def join_group_value(rows: DataFrame, groups: DataFrame, key: str, value: str, n
     """``rows`` with the non-null ``value`` of their group. ``groups`` has one
     row per ``key`` with the group's number of rows as ``size``; ``n_rows`` is
     the number of all rows. Values of groups above a fair share are broadcast:
-    there are at most 1 / share of those. The rest are shuffled."""
+    there are at most 1 / share of those. The rest are shuffled, and so are
+    all if there are no more than ONE_TASK_ROWS rows."""
+    if n_rows <= ONE_TASK_ROWS:
+        return rows.join(groups.select(key, value), key)
     hot = F.col("size") > n_rows * fair_share(rows.sparkSession)
     known = rows.join(F.broadcast(groups.where(hot).select(key, value)), key, "left")
     cold = known.where(F.col(value).isNull()).drop(value).join(groups.where(~hot).select(key, value), key)

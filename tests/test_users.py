@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from satflow import schemas
-from satflow.operators import behaviour, categories, graph, influence, shifts
+from satflow.operators import behaviour, categories, graph, influence, shifts, skew
 
 
 def brute_components(edges):
@@ -26,7 +26,8 @@ def brute_components(edges):
     return {n: find(n) for n in root}
 
 
-def test_components_of_hubs_and_chains(spark):
+def test_components_of_hubs_and_chains(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ONE_TASK_ROWS", 0)
     random.seed(3)
     hub = [(500, n) for n in range(501, 900)]  # far above a fair share of the edges
     chain = [(n, n + 1) for n in range(1000, 1060)]
