@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from satflow.operators.ledger import block_calendar, distinct_inputs, distinct_outputs
+from satflow.operators.skew import split_join
+from satflow.session import materialize
 
 
 def _pct(num, den):
@@ -186,8 +188,9 @@ def tagged_inflows_by_year(outputs: DataFrame, overview: DataFrame, blocks: Data
                            tag_set: DataFrame) -> DataFrame:
     """Per (year, tag): outputs to addresses carrying the tag, their distinct
     transactions and addresses, and the satoshis received."""
-    rows = _dated_rows(distinct_outputs(outputs).where(F.col("addr_id").isNotNull()), overview, blocks)
-    tagged = rows.join(tag_set, "addr_id")
+    rows = materialize(_dated_rows(distinct_outputs(outputs).where(F.col("addr_id").isNotNull()), overview, blocks)
+                       .select("year", "tx_id", "addr_id", "value_sat"))
+    tagged = split_join(rows, materialize(tag_set.select("addr_id", "tag")), "addr_id")
     per_tx = tagged.groupBy("year", "tag", "tx_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("value_sat").alias("v"))
     per_addr = tagged.select("year", "tag", "addr_id").distinct().groupBy("year", "tag").agg(
