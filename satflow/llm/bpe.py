@@ -5,7 +5,7 @@ The automaton starts with one state that reads every symbol. Each merge
 and an arc for the merged token is added wherever ``a`` could be read, so the
 automaton accepts exactly the token sequences that byte-pair encoding
 produces (Berglund et al., 2024). A state is stored as the arcs it lost, with
-the merge that took them. A word is encoded by following allowed arcs from left to right, and
+the merge that took them. A word is encoded by walking from state to state, and
 decoded by writing the labels of its arcs.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -89,22 +90,32 @@ class MergeAutomaton:
 
     def encode(self, symbols: str) -> list[int]:
         """The tokens of one word, given as byte symbols; its last symbol
-        carries the end-of-word mark."""
-        n, size, get = len(symbols), self.longest, self.tokens.get
-        last: list[int | None] = [None] * (n + 1)
-        begin = [0] * (n + 1)
-        for end in range(1, n + 1):
-            mark = END if end == n else ""
-            for start in range(end - size if end > size else 0, end):
-                token = get(symbols[start:end] + mark)
-                if token is not None and (not start or self.reads(last[start], token)):
-                    last[end], begin[end] = token, start
+        carries the end-of-word mark.
+
+        From each state the longest arc is tried first. A place from which no
+        arc leads on is left by the way it was reached and not entered again,
+        since only one path leads to it.
+        """
+        n, size, get, reads = len(symbols), self.longest, self.tokens.get, self.reads
+        path: list[int] = []
+        places, dead = [0], set()
+        start, end = 0, min(n, size)
+        while start < n:
+            while end > start:
+                token = get(symbols[start:end] if end < n else symbols[start:] + END)
+                if token is not None and end not in dead and (not path or reads(path[-1], token)):
                     break
-        out, at = [], n
-        while at:
-            out.append(last[at])
-            at = begin[at]
-        return out[::-1]
+                end -= 1
+            if end > start:
+                path.append(token)
+                places.append(end)
+                start, end = end, min(n, end + size)
+            else:
+                dead.add(start)
+                path.pop()
+                end = places.pop() - 1
+                start = places[-1]
+        return path
 
 
 class WordEncoder:
@@ -148,6 +159,12 @@ class WordEncoder:
         return " ".join([self.labels[i] for i in ids])
 
 
+@lru_cache(maxsize=1)
+def word_encoder(content: str) -> WordEncoder:
+    """The encoder of a vocabulary, built once per Python worker."""
+    return WordEncoder(content)
+
+
 def vocabulary_text(folder: str | None = None, name: str = VOCABULARY) -> str:
     """Content of a vocabulary file; the folder defaults to TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
@@ -160,7 +177,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     @F.pandas_udf("token_ids array<int>, decoded string")
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(shared.value)
+        encoder = word_encoder(shared.value)
         for b in batches:
             ids, decoded = [], []
             for text in texts_of(b):
