@@ -16,16 +16,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from satflow.llm.tables import table, texts_of
-from satflow.session import materialize
 
 WINDOW = 13
 DEPTH = 2
 MAX_CELLS = 1 << 27
 SLICES = 64
+TASK_WINDOWS = 2_000_000
 FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
@@ -82,15 +82,48 @@ def repeated_cells(docs: DataFrame, cells: int) -> np.ndarray:
     return np.frombuffer(bits or bytes(DEPTH * cells // 8), np.uint8).reshape(DEPTH, -1)
 
 
+def starts_earlier(k1: np.ndarray, k2: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether each window also starts in a smaller document among these."""
+    order = np.lexsort((doc, k2, k1))
+    a, b, d = k1[order], k2[order], doc[order]
+    new = np.ones(len(a), bool)
+    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    later = np.empty(len(a), bool)
+    later[order] = d > d[np.flatnonzero(new)][np.cumsum(new) - 1] if len(a) else new
+    return later
+
+
 def repeated_windows(docs: DataFrame, max_cells: int = MAX_CELLS) -> DataFrame:
-    """(doc, mark, starts): first words of the windows of a document that also
-    start in a document with a smaller id."""
+    """(doc, mark, runs): runs (start, n) of windows of a document that also
+    start in a document with a smaller id.
+
+    A task compares its own windows first and sends on only those of the
+    smallest document that holds them, so that a passage found in very many
+    documents reaches the shuffle a few times per task. What it finds to be
+    repeated travels as runs under the document's own key.
+    """
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     cells = min(max(1 << int(size).bit_length(), 1 << 16), max_cells)
     shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, cells))
+    columns = ["known", "k1", "k2", "doc", "mark", "start", "n"]
+
+    def rows(found: list[tuple]) -> Iterator[pd.DataFrame]:
+        k1, k2, start = (np.concatenate([f[i] for f in found]) for i in range(3))
+        lengths = [len(f[0]) for f in found]
+        doc, mark = (np.repeat(np.array([f[i] for f in found], np.int64), lengths) for i in (3, 4))
+        text = np.repeat(np.arange(len(found)), lengths)
+        later = starts_earlier(k1, k2, doc)
+        one = ~later
+        yield pd.DataFrame(dict(zip(columns, (False, k1[one].view(np.int64), k2[one].view(np.int64), doc[one], mark[one],
+                                              start[one], 1))))
+        doc, mark, start, text = doc[later], mark[later], start[later], text[later]
+        begin = np.ones(len(doc), bool)
+        begin[1:] = (text[1:] != text[:-1]) | (start[1:] != start[:-1] + 1)
+        n = np.diff(np.append(np.flatnonzero(begin), len(doc)))
+        yield pd.DataFrame(dict(zip(columns, (True, doc[begin], mark[begin], doc[begin], mark[begin], start[begin], n))))
 
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = shared.value
+        bits, found, waiting = shared.value, [], 0
         for b in batches:
             for doc, mark, text in zip(b["doc"], b["mark"], texts_of(b["text"])):
                 keys = window_keys(text)
@@ -100,14 +133,18 @@ def repeated_windows(docs: DataFrame, max_cells: int = MAX_CELLS) -> DataFrame:
                     seen &= (bits[row, cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1
                 start = np.flatnonzero(seen)
                 if len(start):
-                    yield pd.DataFrame({"k1": keys[0][start].view(np.int64), "k2": keys[1][start].view(np.int64),
-                                        "doc": doc, "mark": mark, "start": start.astype(np.int32)})
+                    found.append((keys[0][start], keys[1][start], start.astype(np.int32), doc, mark))
+                    waiting += len(start)
+                if waiting >= TASK_WINDOWS:
+                    yield from rows(found)
+                    found, waiting = [], 0
+        if found:
+            yield from rows(found)
 
-    found = materialize(docs.mapInPandas(suspects, "k1 long, k2 long, doc long, mark long, start int"))
-    first = (found.groupBy("k1", "k2").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-             .where("first < last").drop("last"))
-    return (found.join(first, ["k1", "k2"]).where("doc > first")
-            .groupBy("doc", "mark").agg(F.collect_set("start").alias("starts")))
+    found = docs.mapInPandas(suspects, "known boolean, k1 long, k2 long, doc long, mark int, start int, n int")
+    same = Window.partitionBy("known", "k1", "k2").orderBy("doc").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (found.withColumn("first", F.first("doc").over(same)).where("known or doc > first")
+            .groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "n")).alias("runs")))
 
 
 def without_repeated_passages(docs: DataFrame, max_cells: int = MAX_CELLS) -> DataFrame:
@@ -115,24 +152,25 @@ def without_repeated_passages(docs: DataFrame, max_cells: int = MAX_CELLS) -> Da
     outside repeated windows, joined by spaces. Null texts have no words; a
     null doc_id counts as the largest."""
     keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"),
-                        F.xxhash64("text").alias("mark"), "text")
-    starts = repeated_windows(keyed.drop("doc_id"), max_cells)
+                        F.hash("text").alias("mark"), "text")
+    runs = repeated_windows(keyed.drop("doc_id"), max_cells)
 
     @F.pandas_udf("kept_text string, n_words long, n_removed long")
-    def cut(text: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def cut(text: pd.Series, runs: pd.Series) -> pd.DataFrame:
         rows = []
-        for t, s in zip(texts_of(text), starts):
+        for t, found in zip(texts_of(text), runs):
             words = t.encode("utf-8", "replace").split()
             gone = np.zeros(len(words) + 1, np.int64)
-            if s is not None:
-                np.add.at(gone, s, 1)
-                np.add.at(gone, np.asarray(s) + WINDOW, -1)
+            if found is not None:
+                start, n = np.array([(r["start"], r["n"]) for r in found]).T
+                np.add.at(gone, start, 1)
+                np.add.at(gone, start + n - 1 + WINDOW, -1)
             keep = np.cumsum(gone)[:-1] == 0
             kept = [w for w, k in zip(words, keep) if k]
             rows.append((b" ".join(kept).decode("utf-8"), len(words), len(words) - len(kept)))
         return pd.DataFrame(rows, columns=["kept_text", "n_words", "n_removed"])
 
-    return (keyed.join(starts, ["doc", "mark"], "left").withColumn("_cut", cut("text", "starts"))
+    return (keyed.join(runs, ["doc", "mark"], "left").withColumn("_cut", cut("text", "runs"))
             .select("doc_id", "_cut.*"))
 
 
