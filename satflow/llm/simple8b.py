@@ -2,30 +2,45 @@
 
 The top four bits of a word select how many ids share its other 60 bits. An
 id of 60 bits or more follows its selector as a whole word of its own. The
-ids of a document are packed in blocks; ``block_offsets`` gives each block's
-first word, so that blocks decode on their own with vectorised shifts.
+ids of a run of documents are packed in blocks; ``block_offsets`` gives each
+block's first word, so that blocks decode on their own with vectorised shifts.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import accumulate, chain
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+import regex
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from satflow.llm.tables import table, texts_of
-from satflow.session import materialize, new_run_dir
+from satflow.llm.bpe import byte_symbols
+from satflow.llm.tables import table
+from satflow.session import new_run_dir
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK = 65_536
 COUNTS = [60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1]
 ESCAPE = 15
+CACHE_WORDS = 300_000
+RUN_CHARACTERS = 2_000_000
+# The words that byte-level vocabularies of this kind encode on their own.
+WORDS = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?+(?:\p{L}++|\p{N}++|[^\s\p{L}\p{N}]++)|\s+(?!\S)|\s+")
+FILE_COLUMNS = ("part int, ahead long, doc_ids array<long>, n_tokens array<long>, total long, "
+                "block_offsets array<long>, words binary")
+FILE_ROW = pa.schema([("part", pa.int32()), ("ahead", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+                      ("n_tokens", pa.list_(pa.int64())), ("total", pa.int64()),
+                      ("block_offsets", pa.list_(pa.int64())), ("words", pa.binary())])
 
 
 def pack(values: np.ndarray) -> np.ndarray:
@@ -95,49 +110,105 @@ def unpack_blocks(data: bytes, offsets: list[int]) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *[unpack(words[a:b]) for a, b in zip(offsets, ends)]])
 
 
+class TextEncoder:
+    """Token ids of texts. The vocabulary's library encodes each distinct word
+    once; a text that spells out a special token goes to it whole."""
+
+    def __init__(self, vocabulary: str):
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.model = self.tokenizer.model
+        self.special = [t["content"] for t in json.loads(vocabulary)["added_tokens"]]
+        self.symbols = dict(enumerate(byte_symbols()))
+        self.known: dict[str, tuple[int, ...]] = {}
+
+    def _word(self, word: str) -> tuple[int, ...]:
+        symbols = word.encode("utf-8").decode("latin-1").translate(self.symbols)
+        return tuple([t.id for t in self.model.tokenize(symbols)])
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, closed by the end id."""
+        words = [() if any(s in t for s in self.special) else WORDS.findall(t) for t in texts]
+        if len(self.known) > CACHE_WORDS:
+            self.known.clear()
+        self.known.update({w: self._word(w) for w in set(chain.from_iterable(words)) - self.known.keys()})
+        out = []
+        for text, found in zip(texts, words):
+            if text and not found:
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            else:
+                ids = chain.from_iterable(map(self.known.__getitem__, found))
+            out.append(np.array([*ids, END_ID], np.uint64))
+        return out
+
+
+@lru_cache(maxsize=1)
+def text_encoder(vocabulary: str) -> TextEncoder:
+    """The encoder of a vocabulary, built once per Python worker."""
+    return TextEncoder(vocabulary)
+
+
+def runs_of_texts(texts: list[str]) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of texts with about ``RUN_CHARACTERS`` each."""
+    begin, size = 0, 0
+    for k, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= RUN_CHARACTERS or k == len(texts):
+            yield begin, k
+            begin, size = k, 0
+
+
 def write_token_files(docs: DataFrame, vocabulary: str, path: str) -> None:
-    """Encode ``docs`` and write them to ``path`` in ascending doc_id order
-    (a null id first, equal ids by content): ``start`` (ids before the
-    document), ``n_tokens``, ``block_offsets`` and ``words``."""
+    """Encode ``docs`` and write them under ``path`` in ascending doc_id order
+    (a null id first, equal ids by a hash of their texts).
+
+    A row of ``path/tokens`` holds a run of documents: ``doc_ids``,
+    ``n_tokens`` of each, the packed ``words`` of all, ``block_offsets``, and
+    ``ahead``, the ids before it in its ``part``. ``path/parts`` gives the ids
+    before each part.
+    """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        for b in batches:
-            rows, texts = [], texts_of(b["text"])
-            for k in range(0, len(texts), 256):
-                for e in tokenizer.encode_batch(texts[k:k + 256], add_special_tokens=False):
-                    ids = np.array([*e.ids, END_ID], np.uint64)
-                    rows.append((len(ids), *pack_blocks(ids)))
-            out = pd.DataFrame(rows, columns=["n_tokens", "words", "block_offsets"])
-            yield out.assign(doc_id=b["doc_id"].to_numpy())
-
-    packed = materialize(docs.select("doc_id", "text").mapInPandas(
-        encode, "doc_id long, n_tokens long, words binary, block_offsets array<long>"))
-    ordered = materialize(packed.repartitionByRange("doc_id", "words").sortWithinPartitions("doc_id", "words")
-                          .withColumn("part", F.spark_partition_id())
-                          .withColumn("row", F.monotonically_increasing_id()))
-    sizes = ordered.groupBy("part").agg(F.sum("n_tokens").alias("n")).orderBy("part").collect()
-    before, total = [], 0
-    for r in sizes:
-        before.append((r["part"], total))
-        total += r["n"]
-    offsets = F.broadcast(spark.createDataFrame(before, "part int, before long"))
-    running = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("row")) - F.col("n_tokens")
-    (ordered.join(offsets, "part").withColumn("start", F.col("before") + running)
-     .select("doc_id", "start", "n_tokens", "block_offsets", "words").write.parquet(path))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, part, ahead = text_encoder(shared.value), TaskContext.get().partitionId(), 0
+        for batch in batches:
+            texts = [t or "" for t in batch["text"].to_pylist()]
+            for begin, end in runs_of_texts(texts):
+                ids = encoder.encode(texts[begin:end])
+                words, offsets = pack_blocks(np.concatenate(ids))
+                sizes = [len(i) for i in ids]
+                yield pa.RecordBatch.from_pydict({
+                    "part": [part], "ahead": [ahead], "doc_ids": [batch["doc_id"][begin:end].to_pylist()],
+                    "n_tokens": [sizes], "total": [sum(sizes)], "block_offsets": [offsets], "words": [words]}, FILE_ROW)
+                ahead += sum(sizes)
+
+    ordered = (docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("mark"))
+               .repartitionByRange("doc_id", "mark").sortWithinPartitions("doc_id", "mark"))
+    ordered.select("doc_id", "text").mapInArrow(encode, FILE_COLUMNS).write.parquet(f"{path}/tokens")
+    sizes = spark.read.parquet(f"{path}/tokens").groupBy("part").agg(F.sum("total").alias("n")).orderBy("part").collect()
+    before = [0, *accumulate(r["n"] for r in sizes)]
+    (spark.createDataFrame([(r["part"], n) for r, n in zip(sizes, before)], "part int, before long")
+     .coalesce(1).write.parquet(f"{path}/parts"))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, n_tokens, ids_crc32) decoded from files written here."""
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            ids = [unpack_blocks(w, list(o)) for w, o in zip(b["words"], b["block_offsets"])]
-            yield pd.DataFrame({"doc_id": b["doc_id"], "start": b["start"], "n_tokens": [len(i) for i in ids],
-                                "ids_crc32": [crc32(i.astype("<u4").tobytes()) for i in ids]})
-
-    return spark.read.parquet(path).mapInPandas(decode, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    """(doc_id, start, n_tokens, ids_crc32) decoded from files written here;
+    ``start`` counts the ids of all documents before."""
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids = unpack_blocks(row["words"], row["block_offsets"]).astype("<u4")
+                ends = np.cumsum(row["n_tokens"])
+                starts = ends - row["n_tokens"]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": pa.array(row["doc_ids"], pa.int64()), "start": starts + row["first"],
+                    "n_tokens": pa.array(row["n_tokens"], pa.int64()),
+                    "ids_crc32": pa.array([crc32(ids[a:b]) for a, b in zip(starts, ends)], pa.int64())})
+
+    parts = F.broadcast(spark.read.parquet(f"{path}/parts"))
+    return (spark.read.parquet(f"{path}/tokens").join(parts, "part")
+            .select("doc_ids", "n_tokens", "block_offsets", "words", (F.col("before") + F.col("ahead")).alias("first"))
+            .mapInArrow(decode, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
