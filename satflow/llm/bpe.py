@@ -54,8 +54,14 @@ class MergeAutomaton:
                 self.lost[first, second] = rank
                 if merged not in self.born:
                     self.born[merged], self.parts[merged] = rank, (first, second)
-        self.tokens = {t: i for t, i in vocabulary.items() if i in self.born or len(t.removesuffix(END) or t) == 1}
-        self.longest = max((len(t.removesuffix(END)) for t in self.tokens), default=0)
+        self.root: dict = {}
+        for token, i in vocabulary.items():
+            symbols = token.removesuffix(END) or token
+            if i in self.born or len(symbols) == 1:
+                node = self.root
+                for symbol in symbols:
+                    node = node.setdefault(symbol, {})
+                node[END if symbols != token else ""] = i
 
     def _arc(self, token: int, following: int) -> bool:
         """Whether the state after ``token`` has an arc for ``following``.
@@ -96,27 +102,38 @@ class MergeAutomaton:
         arc leads on is left by the way it was reached and not entered again,
         since only one path leads to it.
         """
-        n, size, get, reads = len(symbols), self.longest, self.tokens.get, self.reads
+        n, reads = len(symbols), self.reads
         path: list[int] = []
-        places, dead = [0], set()
-        start, end = 0, min(n, size)
-        while start < n:
-            while end > start:
-                token = get(symbols[start:end] if end < n else symbols[start:] + END)
-                if token is not None and end not in dead and (not path or reads(path[-1], token)):
+        dead: set[int] = set()
+        waiting = [self._tokens_from(symbols, 0)]
+        places = [0]
+        while places[-1] < n:
+            options = waiting[-1]
+            while options:
+                end, token = options.pop()
+                if end not in dead and (not path or reads(path[-1], token)):
+                    path.append(token)
+                    places.append(end)
+                    waiting.append(self._tokens_from(symbols, end) if end < n else [])
                     break
-                end -= 1
-            if end > start:
-                path.append(token)
-                places.append(end)
-                start, end = end, min(n, end + size)
             else:
-                dead.add(start)
+                dead.add(places.pop())
+                waiting.pop()
                 path.pop()
-                end = places.pop() - 1
-                start = places[-1]
         return path
 
+    def _tokens_from(self, symbols: str, start: int) -> list[tuple[int, int]]:
+        """(end, token) of all tokens that begin at ``start``, shortest first."""
+        node, n, found = self.root, len(symbols), []
+        for end in range(start + 1, n + 1):
+            node = node.get(symbols[end - 1])
+            if node is None:
+                break
+            token = node.get("" if end < n else END)
+            if token is not None:
+                found.append((end, token))
+        return found
+
 
 class WordEncoder:
     """Whole texts to token ids and back, for a vocabulary file's content."""
