@@ -23,8 +23,8 @@ from satflow.llm.tables import table, texts_of
 
 WINDOW = 13
 DEPTH = 2
-MAX_CELLS = 1 << 27
-SLICES = 64
+MAX_CELLS = 1 << 28
+SLICES = 32
 TASK_WINDOWS = 2_000_000
 FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
@@ -49,17 +49,20 @@ def window_keys(text: str, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray
 def repeated_cells(docs: DataFrame, cells: int) -> np.ndarray:
     """Bits of the merged sketch's cells that count two windows or more."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        once, twice = np.zeros((DEPTH, cells), bool), np.zeros((DEPTH, cells), bool)
+        # A byte per cell: bits 0 and 1 say "once" and "twice" for the first row, bits 2 and 3 for the second.
+        counts = np.zeros(cells, np.uint8)
         for b in batches:
             for text in texts_of(b["text"]):
                 for row, key in enumerate(window_keys(text)):
+                    once = np.uint8(1 << 2 * row)
                     cell = np.sort((key & np.uint64(cells - 1)).astype(np.int64))
-                    twice[row, cell[1:][cell[1:] == cell[:-1]]] = True
-                    twice[row, cell[once[row, cell]]] = True
-                    once[row, cell] = True
-        for k, (o, t) in enumerate(zip(np.split(once.ravel(), SLICES), np.split(twice.ravel(), SLICES))):
-            yield pd.DataFrame({"slice": [k], "once": [zlib.compress(np.packbits(o).tobytes(), 1)],
-                                "twice": [zlib.compress(np.packbits(t).tobytes(), 1)]})
+                    counts[cell[1:][cell[1:] == cell[:-1]]] |= once
+                    now = counts[cell]
+                    counts[cell] = now | once | (now & once) << 1
+        for row in range(DEPTH):
+            for k, part in enumerate(np.split(counts, SLICES)):
+                once, twice = (zlib.compress(np.packbits(part & np.uint8(1 << 2 * row + i)).tobytes(), 1) for i in (0, 1))
+                yield pd.DataFrame({"slice": [row * SLICES + k], "once": [once], "twice": [twice]})
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         name, once, twice = None, None, None
@@ -100,12 +103,13 @@ def repeated_windows(docs: DataFrame, max_cells: int = MAX_CELLS) -> DataFrame:
     A task compares its own windows first and sends on only those of the
     smallest document that holds them, so that a passage found in very many
     documents reaches the shuffle a few times per task. What it finds to be
-    repeated travels as runs under the document's own key.
+    repeated travels as runs under the document's own key. Windows are equal if
+    96 bits of their hashes are.
     """
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     cells = min(max(1 << int(size).bit_length(), 1 << 16), max_cells)
     shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, cells))
-    columns = ["known", "k1", "k2", "doc", "mark", "start", "n"]
+    columns = ["known", "n", "doc", "mark", "start", "k1", "k2"]
 
     def rows(found: list[tuple]) -> Iterator[pd.DataFrame]:
         k1, k2, start = (np.concatenate([f[i] for f in found]) for i in range(3))
@@ -114,13 +118,13 @@ def repeated_windows(docs: DataFrame, max_cells: int = MAX_CELLS) -> DataFrame:
         text = np.repeat(np.arange(len(found)), lengths)
         later = starts_earlier(k1, k2, doc)
         one = ~later
-        yield pd.DataFrame(dict(zip(columns, (False, k1[one].view(np.int64), k2[one].view(np.int64), doc[one], mark[one],
-                                              start[one], 1))))
+        yield pd.DataFrame(dict(zip(columns, (False, 1, doc[one], mark[one], start[one], k1[one].view(np.int64),
+                                              (k2[one] >> np.uint64(32)).astype(np.uint32).view(np.int32)))))
         doc, mark, start, text = doc[later], mark[later], start[later], text[later]
         begin = np.ones(len(doc), bool)
         begin[1:] = (text[1:] != text[:-1]) | (start[1:] != start[:-1] + 1)
         n = np.diff(np.append(np.flatnonzero(begin), len(doc)))
-        yield pd.DataFrame(dict(zip(columns, (True, doc[begin], mark[begin], doc[begin], mark[begin], start[begin], n))))
+        yield pd.DataFrame(dict(zip(columns, (True, n, doc[begin], mark[begin], start[begin], doc[begin], mark[begin]))))
 
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits, found, waiting = shared.value, [], 0
@@ -141,7 +145,7 @@ def repeated_windows(docs: DataFrame, max_cells: int = MAX_CELLS) -> DataFrame:
         if found:
             yield from rows(found)
 
-    found = docs.mapInPandas(suspects, "known boolean, k1 long, k2 long, doc long, mark int, start int, n int")
+    found = docs.mapInPandas(suspects, "known boolean, n int, doc long, mark int, start int, k1 long, k2 int")
     same = Window.partitionBy("known", "k1", "k2").orderBy("doc").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (found.withColumn("first", F.first("doc").over(same)).where("known or doc > first")
             .groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "n")).alias("runs")))
