@@ -26,8 +26,8 @@ from tokenizers import Tokenizer
 from satflow.llm.tables import table, texts_of
 
 VOCABULARY = "word_bpe_49k.json"
-# Both tables start afresh when full; together they take some 100 MB of a task.
-CACHE_WORDS = 150_000
+# Both tables start afresh when full; together they take some 150 MB of a task.
+CACHE_WORDS = 400_000
 TABLE_ENTRIES = 500_000
 END = "</w>"
 
