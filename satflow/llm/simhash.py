@@ -101,7 +101,8 @@ def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
     keys = lookup_keys(prints, distance)
     crowded = (keys.groupBy("part", "bits").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
                .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")).drop("n"))
-    member = (keys.join(crowded, ["part", "bits"])
+    # Spark takes the keys to be as few as the fingerprints that they are made from, and would broadcast them.
+    member = (keys.join(crowded.hint("merge"), ["part", "bits"])
               .withColumn("own", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("part", "bits", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),

@@ -68,6 +68,13 @@ def test_fingerprint_groups_match_brute_force(spark):
     assert {(r["doc_id"], r["component_id"]) for r in rows} == {(i, first[group[p]]) for i, p in prints}
 
 
+def test_lookup_keys_meet_by_shuffle(spark, scratch):
+    """Every fingerprint has many keys, so that few fingerprints don't make a table that the driver can hold."""
+    spark.range(50).select(F.xxhash64("id").alias("fingerprint")).write.parquet(f"{scratch}/prints")
+    links = simhash.fingerprint_links(spark.read.parquet(f"{scratch}/prints"))
+    assert "BroadcastHashJoin" not in links._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_links_between_blocks_keep_every_component():
     r = np.random.default_rng(1)
     base = r.integers(0, 1 << 64, 20, dtype=np.uint64)
