@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from satflow import schemas
 from satflow.operators import communities, graph
 from satflow.plans import clustering, community_jobs, graphs, loading, settlement, storage
+from satflow.session import materialize
 from satflow.sources import ingest
 from satflow.sources import ledger as src
 
@@ -129,3 +130,15 @@ def test_users_law(spark, sf0001):
     assert per_tx.where(F.col("n") > 1).isEmpty()
     assert g.users.join(g.users.select(F.col("addr_id").alias("user_id")), "user_id", "left_anti").isEmpty()
     assert graph is not None
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().mkString(" ").split(" ")
+        return {f for f in files if "/shuffle_" in f}
+
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    before = shuffled()
+    stored = materialize(counts)
+    assert not shuffled() - before
+    assert stored.count() == 7
