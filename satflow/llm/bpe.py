@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from satflow.llm.tables import table, texts_of
+from satflow.llm.tables import table, text_runs, texts_of
 
 VOCABULARY = "word_bpe_49k.json"
 # Both tables start afresh when full; together they take some 150 MB of a task.
 CACHE_WORDS = 400_000
 TABLE_ENTRIES = 500_000
+# Texts encoded before their results leave the task.
+RUN_CHARACTERS = 1_000_000
 END = "</w>"
 
 
@@ -196,12 +198,15 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(shared.value)
         for b in batches:
-            ids, decoded = [], []
-            for text in texts_of(b):
-                found = encoder.encode(text)
-                ids.append(np.array(found, np.int32))
-                decoded.append(encoder.decode(found))
-            yield pd.DataFrame({"token_ids": ids, "decoded": decoded})
+            texts = texts_of(b)
+            # A batch may hold very much text; its results are handed on in runs.
+            for begin, end in text_runs(texts, RUN_CHARACTERS):
+                ids, decoded = [], []
+                for text in texts[begin:end]:
+                    found = encoder.encode(text)
+                    ids.append(np.array(found, np.int32))
+                    decoded.append(encoder.decode(found))
+                yield pd.DataFrame({"token_ids": ids, "decoded": decoded})
 
     return (docs.drop("token_ids", "decoded").withColumn("_coded", coded("text"))
             .select("*", "_coded.token_ids", "_coded.decoded").drop("_coded"))

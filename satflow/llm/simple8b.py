@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from satflow.llm.bpe import byte_symbols
-from satflow.llm.tables import table
+from satflow.llm.tables import table, text_runs
 from satflow.session import new_run_dir
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -149,12 +149,7 @@ def text_encoder(vocabulary: str) -> TextEncoder:
 
 def runs_of_texts(texts: list[str]) -> Iterator[tuple[int, int]]:
     """Bounds of runs of texts with about ``RUN_CHARACTERS`` each."""
-    begin, size = 0, 0
-    for k, text in enumerate(texts, 1):
-        size += len(text)
-        if size >= RUN_CHARACTERS or k == len(texts):
-            yield begin, k
-            begin, size = k, 0
+    return text_runs(texts, RUN_CHARACTERS)
 
 
 def write_token_files(docs: DataFrame, vocabulary: str, path: str) -> None:

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from satflow.llm import (attention_lm, bpe, decontamination, licences, line_dedup, neighbours, quality, simhash, simple8b,
                          substring_dedup)
+from satflow.llm.tables import text_runs
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _row string"
 
@@ -124,6 +125,16 @@ def test_encoding_equals_the_library_and_decodes():
         assert encoder.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_large_batches_are_encoded_in_runs(spark):
+    """Results leave the task in several parts, and every row keeps its own."""
+    texts = ["a b " * 200_000, None, "one two", "c " * 600_000, "", "three"]
+    assert list(text_runs([t or "" for t in texts], bpe.RUN_CHARACTERS)) == [(0, 4), (4, 6)]
+    encoder = bpe.WordEncoder(bpe.vocabulary_text())
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {r["doc_id"]: r["token_ids"] for r in bpe.encode_documents(docs, bpe.vocabulary_text()).collect()}
+    assert found == {k: encoder.encode(t or "") for k, t in enumerate(texts)}
+
+
 @pytest.mark.parametrize("top", [1, 2, 300, 50_000, 1 << 59, (1 << 64) - 1])
 def test_packed_ids_come_back(top):
     ids = np.random.default_rng(4).integers(0, top, 5000, dtype=np.uint64, endpoint=True)
