@@ -105,3 +105,19 @@ def test_price_and_hash_rules(spark):
     assert sorted(r.rule for r in quarantine.collect()) == ["conflicting_rows"] * 2 + ["no_price"] * 2
     blocks = spark.createDataFrame([(1, "a" * 64, 1312934400, 1), (2, "a" * 64 + "\n", 1312934400, 1)], schemas.BLOCKS)
     assert [r.block_id for r in ingest.ingest_blocks(blocks)[0].collect()] == [1]
+
+
+def test_components_at_rest_keep_their_communities(spark):
+    """A path of 60 users needs more rounds than ten cliques of 6, which are set aside before. Each gets what it gets alone."""
+    cliques = [(100 * c + a, 100 * c + b) for c in range(1, 11) for a in range(6) for b in range(a + 1, 6)]
+    path = [(5000 + k, 5001 + k) for k in range(59)]
+
+    def found(pairs):
+        edges = spark.createDataFrame(pairs, "src long, dst long")
+        users = spark.createDataFrame([(u,) for u in sorted({u for p in pairs for u in p})], "user_id long")
+        labels, _, converged = communities.fluid_communities(graph.components(users, edges), edges, k=3)
+        assert converged
+        return {tuple(r) for r in labels.select("user_id", "component", "community_id").collect()}
+
+    both = found(cliques + path)
+    assert len(both) == 120 and both == found(cliques) | found(path)
