@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from satflow.operators.ledger import block_calendar, distinct_inputs, distinct_outputs
+from satflow.operators.ledger import (block_calendar, by_transaction, distinct_inputs, distinct_outputs,
+                                      known_transactions)
 from satflow.operators.skew import split_join
 from satflow.session import materialize
 
@@ -143,10 +144,12 @@ def daily_volume(txs: DataFrame) -> DataFrame:
         F.sum("sum_usd").alias("total_usd"), F.max("price").alias("price"))
 
 
-def _dated_rows(rows: DataFrame, overview: DataFrame, blocks: DataFrame) -> DataFrame:
-    from satflow.operators.ledger import known_transactions
-    txs = known_transactions(overview).select("tx_id", "block_id").join(block_calendar(blocks), "block_id")
-    return rows.join(txs.select("tx_id", "year"), "tx_id")
+def _dated_rows(rows: DataFrame, overview: DataFrame, blocks: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """``rows`` with the year of their transaction. Rows that ``by_transaction``
+    partitioned for ``n_rows`` rows stay where they are."""
+    txs = (known_transactions(overview).select("tx_id", "block_id").join(block_calendar(blocks), "block_id")
+           .select("tx_id", "year"))
+    return rows.join(txs if n_rows is None else by_transaction(txs, n_rows), "tx_id")
 
 
 def address_activity_by_year(inputs: DataFrame, outputs: DataFrame, overview: DataFrame,
@@ -157,13 +160,13 @@ def address_activity_by_year(inputs: DataFrame, outputs: DataFrame, overview: Da
     Rows are first reduced to (addr_id, year, tx_id) with their value, keyed
     by all three, so an address used in a third of all transactions is still
     spread over many tasks; the per-address counts then combine map-side."""
-    def side(rows, prefix):
-        r = _dated_rows(rows.where(F.col("addr_id").isNotNull()), overview, blocks)
+    def side(rows, n_rows, prefix):
+        r = _dated_rows(rows.where(F.col("addr_id").isNotNull()), overview, blocks, n_rows)
         per_tx = r.groupBy("addr_id", "year", "tx_id").agg(F.sum("value_sat").alias("v"))
         return per_tx.groupBy("addr_id", "year").agg(
             F.count(F.lit(1)).alias(f"n_{prefix}_tx"), F.sum("v").alias(f"sat_{prefix}"))
-    spent = side(distinct_inputs(inputs), "spend").withColumnRenamed("sat_spend", "sat_spent")
-    recv = side(distinct_outputs(outputs), "receive").withColumnRenamed("sat_receive", "sat_received")
+    spent = side(distinct_inputs(inputs), inputs.count(), "spend").withColumnRenamed("sat_spend", "sat_spent")
+    recv = side(distinct_outputs(outputs), outputs.count(), "receive").withColumnRenamed("sat_receive", "sat_received")
     j = spent.join(recv, ["addr_id", "year"], "full_outer")
     return j.select("addr_id", "year",
                     F.coalesce("n_spend_tx", F.lit(0)).alias("n_spend_tx"),
@@ -188,7 +191,7 @@ def tagged_inflows_by_year(outputs: DataFrame, overview: DataFrame, blocks: Data
                            tag_set: DataFrame) -> DataFrame:
     """Per (year, tag): outputs to addresses carrying the tag, their distinct
     transactions and addresses, and the satoshis received."""
-    rows = materialize(_dated_rows(distinct_outputs(outputs).where(F.col("addr_id").isNotNull()), overview, blocks)
+    rows = materialize(_dated_rows(distinct_outputs(outputs).where(F.col("addr_id").isNotNull()), overview, blocks, outputs.count())
                        .select("year", "tx_id", "addr_id", "value_sat"))
     tagged = split_join(rows, materialize(tag_set.select("addr_id", "tag")), "addr_id")
     per_tx = tagged.groupBy("year", "tag", "tx_id").agg(

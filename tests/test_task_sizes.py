@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from satflow.operators import ledger, settlement
+from satflow.operators import ledger, reports, settlement
 
 
 @pytest.fixture()
@@ -36,3 +36,18 @@ def test_net_amounts_do_not_depend_on_task_sizes(dumps, monkeypatch):
     monkeypatch.setattr(ledger, "TASK_ROWS", 100, raising=False)
     rows = settlement.net_amount(*dumps).collect()
     assert sorted(tuple(r) for r in rows) == [(t, 200, 30, 170) for t in range(600)]
+
+
+def test_rows_stay_in_their_tasks_when_they_get_their_year(spark, dumps, monkeypatch):
+    monkeypatch.setattr(ledger, "TASK_ROWS", 100, raising=False)
+    inputs, _, overview = dumps
+    blocks = spark.createDataFrame([(1, 1_400_000_000)], "block_id long, block_timestamp long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dated = reports._dated_rows(ledger.distinct_inputs(inputs), overview, blocks, inputs.count())
+        per_task = dated.groupBy(F.spark_partition_id(), "year").count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {r["year"] for r in per_task} == {2014} and sum(r["count"] for r in per_task) == 1200
+    assert max(r["count"] for r in per_task) <= 250
