@@ -73,6 +73,19 @@ def test_influence_equals_the_solved_equations(spark, case):
         assert (found[u].n_payers, found[u].sat_received) == (len({p[0] for p in received}), sum(p[2] for p in received))
 
 
+def test_influence_settles_in_few_rounds(spark, monkeypatch):
+    monkeypatch.setattr(influence, "MAX_ROUNDS", 25)
+    monkeypatch.setattr(influence, "ONE_TASK_ROWS", 0, raising=False)  # user 0 is a hub
+    random.seed(8)
+    n = 60
+    paid = [(u, random.randrange(n), random.randrange(1, 99)) for u in range(n) for _ in range(3)] + [(0, v, 5) for v in range(1, n)]
+    paid = [p for p in paid if p[0] != p[1]] + [(u, u ^ 1, 400) for u in range(2, 30)]
+    users = spark.createDataFrame([(u,) for u in range(n)], "user_id long")
+    found = influence.user_influence(users, spark.createDataFrame(paid, "sender long, receiver long, sat long"))
+    values = {r.user_id: r.influence for r in found.collect()}
+    assert [values[u] for u in range(n)] == pytest.approx(list(exact_influence(n, paid)), rel=1e-3)
+
+
 def test_influence_without_payments(spark):
     none = spark.createDataFrame([], "sender long, receiver long, sat long")
     found = influence.user_influence(spark.createDataFrame([(1,), (2,)], "user_id long"), none).collect()
